@@ -12,7 +12,24 @@ from importlib import resources
 
 from shopmarts.operators.star import MODEL_ORDER
 
-_MODELS = [name for _, name in MODEL_ORDER]
+# Named intermediate results, in the order they may read each other.
+_MODELS = [name for _, name in MODEL_ORDER] + [
+    "check_unique",
+    "check_not_null",
+    "check_accepted_values",
+    "check_relationships",
+    "check_row_count_min",
+    "check_freshness",
+    "quality_contract_run",
+    "recon_normalize",
+    "recon_dedupe_payments",
+    "recon_paid_by_order",
+    "recon_orders",
+    "recon_balances",
+    "recon_report",
+    "recon_orphan_payments",
+    "recon_duplicate_count",
+]
 
 
 def sql_file(name: str) -> str:
