@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators.quality import REPORT_SCHEMA, run_checks, standard_contract
 from shopmarts.operators.star import MODEL_ORDER, build_model
-from shopmarts.sources.feeds import FEED_NAMES, load_feeds
+from shopmarts.sources.csv import read_csv_feed
+from shopmarts.sources.feeds import FEED_NAMES, RAW_SCHEMAS, load_feeds
 from shopmarts.sources.warehouse import Warehouse
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -32,6 +33,24 @@ def land_raw_feeds(
     return warehouse.spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
+def land_csv_feeds(
+    spark: SparkSession,
+    paths: Mapping[str, str | list[str]],
+    warehouse: Warehouse,
+    layer: str = "raw",
+) -> DataFrame:
+    """Land feeds delivered as CSV files with a header as raw-layer tables.
+
+    ``paths`` maps a feed name (such as ``raw_customers``) to its files or
+    folder. Columns are read by header name and cast strictly to the feed's
+    raw schema; text is kept exactly, padding included, and an empty field
+    becomes NULL. A header that lacks a column of the schema raises
+    ``ValueError`` before anything is written.
+    """
+    frames = {name: read_csv_feed(spark, p, RAW_SCHEMAS[name]) for name, p in paths.items()}
+    return land_raw_feeds(frames, warehouse, layer)
+
+
 def refresh_models(
     warehouse: Warehouse,
     raw_layer: str = "raw",
