@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
 
@@ -29,11 +30,13 @@ def keyed_log_sink(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest(spark: SparkSession, root: str, keys: Sequence[str], schema) -> DataFrame:
+def latest(spark: SparkSession, root: str, keys: Sequence[str], ddl: str) -> DataFrame:
     """The newest logged row of every key; an empty frame when nothing was logged yet.
 
-    NULL is a key value like any other, as in the aggregation that fed the log.
+    ``ddl`` is the schema of the logged rows. NULL is a key value like any
+    other, as in the aggregation that fed the log.
     """
+    schema = StructType.fromDDL(ddl)
     fields = [f for f in schema.fieldNames() if f not in keys]
     if not _has_batches(spark, root):
         return spark.createDataFrame([], schema)

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopmarts.functions.money import MONEY
 from shopmarts.operators import marts, reconcile, staging
@@ -69,7 +68,7 @@ def current_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- hourly event counts ----------------------------------------------------
 
-_HOURLY_STATE = StructType.fromDDL(
+_HOURLY_STATE = (
     "window_start timestamp_ntz, event_type string, session_id string, events bigint"
 )
 
@@ -103,7 +102,7 @@ def current_event_counts_hourly(spark: SparkSession, log_root: str) -> DataFrame
 
 # ---- daily revenue -----------------------------------------------------------
 
-_ORDER_STATE = StructType.fromDDL(
+_ORDER_STATE = (
     "order_id bigint, header_rows bigint, customer_id bigint, order_date date, "
     "is_valid_sale boolean, gross_revenue decimal(22,2)"
 )
@@ -171,7 +170,7 @@ def current_daily_revenue(spark: SparkSession, log_root: str) -> DataFrame:
 
 # ---- paid totals per order ---------------------------------------------------
 
-_PAYMENT_STATE = StructType.fromDDL(
+_PAYMENT_STATE = (
     "payment_id string, order_id string, amount_paid decimal(18,2), status string, export_line bigint"
 )
 
