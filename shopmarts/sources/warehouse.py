@@ -13,7 +13,14 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    """Column names and types; nullability is left out, as Parquet reads every column nullable."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 class Warehouse:
@@ -54,17 +61,19 @@ class Warehouse:
     def materialize(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace table ``layer.name`` with the rows of ``df``; return the rows written.
 
-        The layer is created when missing. The count comes from the Parquet
-        footers of the new version, so it is exact even if tasks were retried.
+        The layer is created when missing. The rows are counted by an
+        observation on the write itself, so no second job reads the new
+        version back; Spark merges the count of each output partition once,
+        so retried or speculative tasks do not inflate it.
         """
         self.ensure_layer(layer)
         path = self.new_version_path(layer, name)
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
-        rows = written.count()
+        observed = Observation(f"rows_written_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(observed.get["rows"])
         target = self.qualified(layer, name)
         same_schema = self.exists(layer, name) and (
-            self.table(layer, name).schema == written.schema
+            _columns(self.table(layer, name).schema) == _columns(df.schema)
         )
         if same_schema:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
