@@ -8,6 +8,9 @@ the partial aggregation before the shuffle folds repeated rows early.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,21 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """True when both frames hold the same rows the same number of times."""
     return multiset_difference(left, right).limit(1).count() == 0
+
+
+def differing_rows(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """For each named pair of tables, the number of distinct rows whose counts differ.
+
+    One row per name (``table_name``, ``differing_rows``); 0 means the pair is
+    equal as multisets. All pairs run as one job, so comparing many tables
+    costs one round of scheduling rather than one per table.
+    """
+    if not pairs:
+        raise ValueError("differing_rows needs at least one pair")
+    per_table = [
+        multiset_difference(left, right).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("differing_rows")
+        )
+        for name, (left, right) in pairs.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, per_table)

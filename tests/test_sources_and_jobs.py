@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopmarts.operators.compare import multiset_difference, same_rows
+from shopmarts.operators.compare import differing_rows, multiset_difference, same_rows
 from shopmarts.operators.noise import inject_duplicates, inject_text_noise
 from shopmarts.sources.csv import read_csv_feed, write_csv
 from shopmarts.sources.file_order import read_csv_in_file_order
@@ -72,6 +72,23 @@ def test_warehouse_replaces_never_appends(spark, scratch_dir):
     assert wh.table("marts", "t").columns == ["id"]
 
 
+def test_differing_rows_counts_per_pair(spark):
+    ddl = "k bigint, v string"
+    base = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], ddl)
+    one_copy_less = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], ddl)
+    other_null = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], ddl)
+    empty = spark.createDataFrame([], ddl)
+    got = differing_rows(
+        {
+            "same": (base, base.repartition(3)),
+            "repeat": (base, one_copy_less),
+            "null": (base, other_null),
+            "empty": (empty, empty),
+        }
+    ).collect()
+    assert {r.table_name: r.differing_rows for r in got} == {"same": 0, "repeat": 1, "null": 2, "empty": 0}
+
+
 def test_noise_is_repeatable_and_keeps_other_columns(spark):
     df = spark.range(2000).select(F.col("id").alias("k"), F.concat(F.lit("Mail"), F.col("id")).alias("e"))
     a = inject_text_noise(inject_duplicates(df, "k", 0.1, 3), "e", "k", seed=7)
