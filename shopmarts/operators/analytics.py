@@ -210,11 +210,15 @@ def funnel_by_day(stg_events: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("session_date"))
 
 
-def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Valid orders and an estimate of distinct valid buyers per order date.
 
     The estimate is a HyperLogLog++ sketch per date: fixed memory per group,
     merged across partitions, and independent of row order and partitioning.
+    A relative standard error of 2% (4,096 registers, about 3 KB per date and
+    partition) keeps about 95% of dates within 4% and every date well within
+    15%, at a quarter of the shuffle of a 1% sketch; small days are counted
+    almost exactly by the sketch's linear-counting range.
     """
     valid = F.col("is_valid_sale")
     return fct_orders.groupBy("order_date").agg(
