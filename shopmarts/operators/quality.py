@@ -8,8 +8,8 @@ To keep the number of scans down, every check whose count is a plain
 aggregate over its table (not-null, accepted values, minimum row count,
 freshness, user rules) is fused with the others on the same table into a
 single ``agg``; the per-check counts are then unpivoted with ``inline``.
-Uniqueness needs a group-by on the key and relationships an anti-join, so
-those run as their own small aggregates. Only one row per check ever reaches
+Uniqueness needs a group-by on the key and relationships an anti-join of
+the child's per-key counts, so those run as their own small aggregates. Only one row per check ever reaches
 the driver.
 """
 
@@ -123,12 +123,19 @@ class Relationships(Check):
         return f"relationships: {self.table}.{self.column} -> {self.parent}.{self.parent_column}"
 
     def failing_rows(self, tables: TableSource) -> DataFrame:
-        child = _resolve(tables, self.table).select(F.col(self.column).alias("_k")).where(
-            F.col("_k").isNotNull()
+        # Child rows are counted per key before the anti-join, so the join
+        # shuffles one row per key and map partition rather than every child
+        # row; a key held by a third of the table costs one row per partition.
+        child = (
+            _resolve(tables, self.table)
+            .select(F.col(self.column).alias("_k"))
+            .where(F.col("_k").isNotNull())
+            .groupBy("_k")
+            .agg(F.count(F.lit(1)).alias("_n"))
         )
         parent = _resolve(tables, self.parent).select(F.col(self.parent_column).alias("_k"))
         return child.join(parent, "_k", "left_anti").agg(
-            F.count(F.lit(1)).cast("bigint").alias("failing_rows")
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failing_rows")
         )
 
 
