@@ -9,6 +9,8 @@ so the big side of every join is reduced first.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,20 @@ from shopmarts.functions.money import MONEY
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
-    """Join one-row aggregates side by side into one row.
+    """Put one-row aggregates side by side in one row.
 
-    Each input must hold exactly one row (a global aggregate); they are
-    joined on a constant key, so no side can multiply another.
+    Each input must hold exactly one row (a global aggregate) and its own
+    column names. The rows are stacked with ``unionByName`` and folded by one
+    global aggregate that keeps, per column, the value of the frame that has
+    it; no join, and so no cross product, is planned.
     """
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(f, "_one")
-    return out.drop("_one")
+    columns = [c for f in frames for c in f.columns]
+    if len(set(columns)) != len(columns):
+        raise ValueError(f"one_row needs distinct column names, got {columns}")
+    stacked = functools.reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), frames
+    )
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def total_revenue(fct_orders: DataFrame) -> DataFrame:
@@ -169,9 +175,11 @@ def revenue_consistency(
     def total(df: DataFrame, column: str, name: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast(MONEY).alias(name))
 
-    unknown = fct_orders.join(
-        dim_customers.select("customer_id"), "customer_id", "left_anti"
-    )
+    # Revenue is summed per customer before the anti-join, so a customer
+    # holding a large share of the orders crosses the shuffle once per
+    # map partition.
+    per_customer = fct_orders.groupBy("customer_id").agg(F.sum("net_revenue").alias("net_revenue"))
+    unknown = per_customer.join(dim_customers.select("customer_id"), "customer_id", "left_anti")
     return one_row(
         total(fct_orders, "net_revenue", "fact_revenue"),
         total(daily_revenue, "revenue", "daily_total"),
