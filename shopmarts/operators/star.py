@@ -8,7 +8,7 @@ tables it reads instead of from this lazy graph.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -29,22 +29,62 @@ MODEL_ORDER = (
 )
 
 
+# The tables each model reads, raw feeds or other models.
+MODEL_INPUTS = {
+    "stg_customers": ("raw_customers",),
+    "stg_products": ("raw_products",),
+    "stg_orders": ("raw_orders",),
+    "stg_order_items": ("raw_order_items",),
+    "stg_events": ("raw_events",),
+    "dim_customers": ("stg_customers",),
+    "dim_products": ("stg_products",),
+    "fct_orders": ("stg_orders", "stg_order_items"),
+    "customer_lifetime_value": ("dim_customers", "fct_orders"),
+    "daily_revenue": ("fct_orders",),
+}
+
+_BUILDERS = {
+    **{name: fn for name, (_, fn) in staging.STAGING_MODELS.items()},
+    "dim_customers": marts.dim_customers,
+    "dim_products": marts.dim_products,
+    "fct_orders": marts.fct_orders,
+    "customer_lifetime_value": marts.customer_lifetime_value,
+    "daily_revenue": marts.daily_revenue,
+}
+
+
 def build_model(name: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Build one model from the tables it reads (raw feeds or other models)."""
-    if name in staging.STAGING_MODELS:
-        source, fn = staging.STAGING_MODELS[name]
-        return fn(inputs[source])
-    if name == "dim_customers":
-        return marts.dim_customers(inputs["stg_customers"])
-    if name == "dim_products":
-        return marts.dim_products(inputs["stg_products"])
-    if name == "fct_orders":
-        return marts.fct_orders(inputs["stg_orders"], inputs["stg_order_items"])
-    if name == "customer_lifetime_value":
-        return marts.customer_lifetime_value(inputs["dim_customers"], inputs["fct_orders"])
-    if name == "daily_revenue":
-        return marts.daily_revenue(inputs["fct_orders"])
-    raise KeyError(f"unknown model {name!r}")
+    if name not in MODEL_INPUTS:
+        raise KeyError(f"unknown model {name!r}")
+    return _BUILDERS[name](*[inputs[source] for source in MODEL_INPUTS[name]])
+
+
+def upstream(targets: Iterable[str]) -> tuple[list[tuple[str, str]], list[str]]:
+    """The models (as ``(layer, name)`` in build order) and raw feeds that ``targets`` need.
+
+    ``targets`` are model names; each is included with everything it reads,
+    directly or through other models.
+    """
+    needed: set[str] = set()
+    pending = list(targets)
+    while pending:
+        name = pending.pop()
+        if name in needed:
+            continue
+        if name not in MODEL_INPUTS:
+            raise KeyError(f"unknown model {name!r}")
+        needed.add(name)
+        pending.extend(s for s in MODEL_INPUTS[name] if s in MODEL_INPUTS)
+    models = [(layer, name) for layer, name in MODEL_ORDER if name in needed]
+    feeds = [
+        source
+        for name, sources in MODEL_INPUTS.items()
+        if name in needed
+        for source in sources
+        if source not in MODEL_INPUTS
+    ]
+    return models, feeds
 
 
 def build_star(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

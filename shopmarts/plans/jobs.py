@@ -11,13 +11,13 @@ fails the run before a mart is replaced.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators.quality import REPORT_SCHEMA, run_checks, standard_contract
-from shopmarts.operators.star import MODEL_ORDER, build_model
+from shopmarts.operators.star import MODEL_ORDER, build_model, upstream
 from shopmarts.sources.csv import read_csv_feed
 from shopmarts.sources.feeds import FEED_NAMES, RAW_SCHEMAS, load_feeds
 from shopmarts.sources.warehouse import Warehouse
@@ -55,11 +55,15 @@ def refresh_models(
     warehouse: Warehouse,
     raw_layer: str = "raw",
     on_published: Callable[[str, int], None] | None = None,
+    models: Sequence[tuple[str, str]] = MODEL_ORDER,
 ) -> DataFrame:
     """Rebuild the five staging and five mart tables from the raw layer.
 
     Returns the rows written per table, in build order. ``on_published`` is
-    called after each table is published, for progress reporting.
+    called after each table is published, for progress reporting. ``models``
+    narrows the refresh to some tables, as ``(layer, name)`` in build order
+    (see :func:`shopmarts.operators.star.upstream`); each must come after the
+    models it reads.
     """
     inputs: dict[str, DataFrame] = {
         name: warehouse.table(raw_layer, name)
@@ -67,7 +71,7 @@ def refresh_models(
         if warehouse.exists(raw_layer, name)
     }
     counts = []
-    for layer, name in MODEL_ORDER:
+    for layer, name in models:
         rows = warehouse.materialize(build_model(name, inputs), layer, name)
         inputs[name] = warehouse.table(layer, name)
         counts.append((name, rows))
@@ -91,6 +95,27 @@ def run_quality(warehouse: Warehouse, instant: str, max_age_days: int = 2) -> Da
     return run_checks(standard_contract(instant, max_age_days), published_tables(warehouse))
 
 
+def contract_tables(instant: str = "1970-01-01 00:00:00") -> list[str]:
+    """Names of the models the standard contract reads (the instant does not change them)."""
+    contract = standard_contract(instant)
+    names = {c.table for c in contract} | {getattr(c, "parent", "") for c in contract}
+    return sorted(n.split(".", 1)[1] for n in names if n)
+
+
+def publish_for_quality(feeds: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Land and refresh only what the standard contract reads; rows written per table.
+
+    The clickstream feed and its staging table are left out, since no
+    standard check reads them; on a real shop they are the largest tables.
+    """
+    models, needed_feeds = upstream(contract_tables())
+    missing = [f for f in needed_feeds if f not in feeds]
+    if missing:
+        raise ValueError(f"the quality contract needs the feeds {missing}")
+    landed = land_raw_feeds({f: feeds[f] for f in needed_feeds}, warehouse)
+    return landed.unionByName(refresh_models(warehouse, models=models))
+
+
 @dataclass
 class EltResult:
     landed: DataFrame

@@ -149,8 +149,7 @@ def check_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse(spark)
-    jobs.land_raw_feeds(load_feeds(spark, folder), warehouse)
-    jobs.refresh_models(warehouse)
+    jobs.publish_for_quality(load_feeds(spark, folder), warehouse)
     return warehouse
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators.compare import differing_rows, multiset_difference, same_rows
 from shopmarts.operators.noise import inject_duplicates, inject_text_noise
+from shopmarts.operators.star import upstream
 from shopmarts.sources.csv import read_csv_feed, write_csv
 from shopmarts.sources.file_order import read_csv_in_file_order
 from shopmarts.sources.warehouse import Warehouse
@@ -124,3 +125,19 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     got = {r.order_id: str(r.paid_total) for r in sm.current_paid_by_order(spark, log).collect()}
     # PAY-3 first failed, so its later paid row is a repeat and does not count.
     assert got == {"ORD-1": "7.00", "ORD-2": "1.00"}
+
+
+def test_upstream_lists_models_in_build_order_with_their_feeds():
+    models, feeds = upstream(["customer_lifetime_value"])
+    assert models == [
+        ("stg", "stg_customers"),
+        ("stg", "stg_orders"),
+        ("stg", "stg_order_items"),
+        ("marts", "dim_customers"),
+        ("marts", "fct_orders"),
+        ("marts", "customer_lifetime_value"),
+    ]
+    assert feeds == ["raw_customers", "raw_orders", "raw_order_items"]
+    assert upstream(["stg_events"]) == ([("stg", "stg_events")], ["raw_events"])
+    with pytest.raises(KeyError):
+        upstream(["no_such_model"])
