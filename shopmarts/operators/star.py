@@ -8,7 +8,7 @@ tables it reads instead of from this lazy graph.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -87,6 +87,21 @@ def upstream(targets: Iterable[str]) -> tuple[list[tuple[str, str]], list[str]]:
     return models, feeds
 
 
+def build_tiers(models: Sequence[tuple[str, str]]) -> list[list[tuple[str, str]]]:
+    """Split models into tiers: each tier reads only feeds and models of earlier tiers.
+
+    Models of one tier do not read each other, so they can be written at the
+    same time; the order within a tier follows ``models``.
+    """
+    depth: dict[str, int] = {}
+    for _, name in MODEL_ORDER:
+        depth[name] = 1 + max((depth[s] for s in MODEL_INPUTS[name] if s in depth), default=-1)
+    tiers: dict[int, list[tuple[str, str]]] = {}
+    for layer, name in models:
+        tiers.setdefault(depth[name], []).append((layer, name))
+    return [tiers[d] for d in sorted(tiers)]
+
+
 def build_star(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Every model whose inputs are available, built lazily over the raw feeds.
 

@@ -5,19 +5,21 @@ reads the published table, not the lazy plan of its input. That cuts the
 lineage at every table (a lost executor recomputes from the last published
 table, not from the raw feeds) and keeps each job's plan small. Staging tables
 are all written before any mart, so a value that a strict cast cannot read
-fails the run before a mart is replaced.
+fails the run before a mart is replaced. Tables that do not read each other
+(the feeds, the staging tables, the first marts) are written side by side.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators.quality import REPORT_SCHEMA, run_checks, standard_contract
-from shopmarts.operators.star import MODEL_ORDER, build_model, upstream
+from shopmarts.operators.star import MODEL_ORDER, build_model, build_tiers, upstream
 from shopmarts.sources.csv import read_csv_feed
 from shopmarts.sources.feeds import FEED_NAMES, RAW_SCHEMAS, load_feeds
 from shopmarts.sources.warehouse import Warehouse
@@ -25,12 +27,46 @@ from shopmarts.sources.warehouse import Warehouse
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
 
+# Tables of one tier published at the same time. Each write is still a
+# distributed Spark job; running a few side by side keeps the executors busy
+# while one job waits on its slowest tasks.
+MAX_CONCURRENT_WRITES = 5
+
+
+def publish_tier(
+    warehouse: Warehouse,
+    tables: Sequence[tuple[str, str, DataFrame]],
+    on_published: Callable[[str, int], None] | None = None,
+    max_concurrent: int = MAX_CONCURRENT_WRITES,
+) -> dict[str, int]:
+    """Publish ``(layer, name, df)`` tables that do not read each other, concurrently.
+
+    Returns the rows written per table name. ``on_published`` runs on the
+    calling thread as each table is published. If a write or the callback
+    fails, the writes already started finish and the error is raised; no
+    further table of the caller's plan is written.
+    """
+    for layer in dict.fromkeys(layer for layer, _, _ in tables):
+        warehouse.ensure_layer(layer)
+    counts: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(max_concurrent, len(tables)))) as pool:
+        futures = {
+            pool.submit(warehouse.materialize, df, layer, name): name for layer, name, df in tables
+        }
+        for future in as_completed(futures):
+            name = futures[future]
+            counts[name] = future.result()
+            if on_published is not None:
+                on_published(name, counts[name])
+    return counts
+
+
 def land_raw_feeds(
     feeds: Mapping[str, DataFrame], warehouse: Warehouse, layer: str = "raw"
 ) -> DataFrame:
     """Write every feed unchanged as a table of the raw layer; rows written per table."""
-    counts = [(name, warehouse.materialize(df, layer, name)) for name, df in feeds.items()]
-    return warehouse.spark.createDataFrame(counts, COUNTS_SCHEMA)
+    counts = publish_tier(warehouse, [(layer, name, df) for name, df in feeds.items()])
+    return warehouse.spark.createDataFrame([(n, counts[n]) for n in feeds], COUNTS_SCHEMA)
 
 
 def land_csv_feeds(
@@ -64,20 +100,26 @@ def refresh_models(
     narrows the refresh to some tables, as ``(layer, name)`` in build order
     (see :func:`shopmarts.operators.star.upstream`); each must come after the
     models it reads.
+
+    Models are written tier by tier (:func:`build_tiers`): all staging
+    tables first, then the marts that read only staging, then the rest. The
+    tables of one tier are written concurrently, and every model reads the
+    published tables of earlier tiers, never their plans.
     """
     inputs: dict[str, DataFrame] = {
         name: warehouse.table(raw_layer, name)
         for name in FEED_NAMES
         if warehouse.exists(raw_layer, name)
     }
-    counts = []
-    for layer, name in models:
-        rows = warehouse.materialize(build_model(name, inputs), layer, name)
-        inputs[name] = warehouse.table(layer, name)
-        counts.append((name, rows))
-        if on_published is not None:
-            on_published(name, rows)
-    return warehouse.spark.createDataFrame(counts, COUNTS_SCHEMA)
+    counts: dict[str, int] = {}
+    for tier in build_tiers(models):
+        tier_tables = [(layer, name, build_model(name, inputs)) for layer, name in tier]
+        counts.update(publish_tier(warehouse, tier_tables, on_published))
+        for layer, name in tier:
+            inputs[name] = warehouse.table(layer, name)
+    return warehouse.spark.createDataFrame(
+        [(name, counts[name]) for _, name in models], COUNTS_SCHEMA
+    )
 
 
 def published_tables(warehouse: Warehouse) -> Callable[[str], DataFrame]:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators.compare import differing_rows, multiset_difference, same_rows
 from shopmarts.operators.noise import inject_duplicates, inject_text_noise
-from shopmarts.operators.star import upstream
+from shopmarts.operators.star import MODEL_ORDER, build_tiers, upstream
+from shopmarts.plans import jobs
 from shopmarts.sources.csv import read_csv_feed, write_csv
+from shopmarts.sources.feeds import RAW_SCHEMAS
 from shopmarts.sources.file_order import read_csv_in_file_order
 from shopmarts.sources.warehouse import Warehouse
 from shopmarts.streaming import marts as sm
@@ -141,3 +143,42 @@ def test_upstream_lists_models_in_build_order_with_their_feeds():
     assert upstream(["stg_events"]) == ([("stg", "stg_events")], ["raw_events"])
     with pytest.raises(KeyError):
         upstream(["no_such_model"])
+
+
+def _small_feeds(spark, order_ts="2026-07-20 10:00:00"):
+    # Made-up shop rows, one or two per feed.
+    rows = {
+        "raw_customers": [(1, "Ann", "Lee", "a@x.io", "us", "smb", "2025-01-02")],
+        "raw_products": [(5, "Mug", "Home", 3.5, 1.25)],
+        "raw_orders": [(10, 1, order_ts, "completed", "web"), (11, 2, "2026-07-21 09:00:00", "cancelled", "app")],
+        "raw_order_items": [(100, 10, 5, 2, 3.5)],
+        "raw_events": [(1000, 1, "s1", "2026-07-20 09:59:00", "view", 5)],
+    }
+    return {name: spark.createDataFrame(r, RAW_SCHEMAS[name]) for name, r in rows.items()}
+
+
+def test_refresh_writes_tiers_in_order_and_stops_before_marts(spark, scratch_dir):
+    good = Warehouse(spark, os.path.join(scratch_dir, "good"), prefix="good_")
+    jobs.land_raw_feeds(_small_feeds(spark), good)
+    seen = []
+    counts = jobs.refresh_models(good, on_published=lambda name, rows: seen.append(name)).collect()
+    assert [r.table_name for r in counts] == [name for _, name in MODEL_ORDER]
+    assert {r.table_name: r.row_count for r in counts}["fct_orders"] == 2
+    tier_of = {name: i for i, tier in enumerate(build_tiers(MODEL_ORDER)) for _, name in tier}
+    assert [tier_of[n] for n in seen] == sorted(tier_of[n] for n in seen)
+
+    bad = Warehouse(spark, os.path.join(scratch_dir, "bad"), prefix="bad_")
+    jobs.land_raw_feeds(_small_feeds(spark, order_ts="not a time"), bad)
+    with pytest.raises(Exception):
+        jobs.refresh_models(bad)
+    assert not any(bad.exists(layer, name) for layer, name in MODEL_ORDER if layer == "marts")
+
+    stopped = Warehouse(spark, os.path.join(scratch_dir, "stopped"), prefix="stopped_")
+    jobs.land_raw_feeds(_small_feeds(spark), stopped)
+
+    def stop(name, rows):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        jobs.refresh_models(stopped, on_published=stop)
+    assert not any(stopped.exists(layer, name) for layer, name in MODEL_ORDER if layer == "marts")
