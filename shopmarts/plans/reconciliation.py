@@ -9,6 +9,8 @@ instead of joining the exports three times.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from shopmarts.operators import reconcile as rc
@@ -38,7 +40,13 @@ def reconcile_exports(
     exceptions = rc.recon_exceptions(report)
     summary = rc.recon_summary(report, frames["orphans"], frames["duplicates"])
     out = output_dir.rstrip("/")
-    write_csv(report, f"{out}/reconciliation")
-    write_csv(exceptions, f"{out}/exceptions")
-    write_csv(summary, f"{out}/summary", single_file=True)
+    outputs = [
+        (report, f"{out}/reconciliation", False),
+        (exceptions, f"{out}/exceptions", False),
+        (summary, f"{out}/summary", True),
+    ]
+    # The three outputs read only the checkpoint, so they are written side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(write_csv, df, path, single_file=single) for df, path, single in outputs]:
+            done.result()
     return summary
