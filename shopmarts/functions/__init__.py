@@ -1,5 +1,6 @@
-"""Column expressions shared by the operators: text cleaning, money, hashing."""
+"""Column expressions shared by the operators: text cleaning, money, hashing, hours."""
 
+from shopmarts.functions.clock import hour_start
 from shopmarts.functions.money import (
     PLAIN_DECIMAL,
     average_to_cents,
@@ -20,6 +21,7 @@ __all__ = [
     "SPACE_SEPARATORS",
     "WHITESPACE",
     "average_to_cents",
+    "hour_start",
     "is_plain_decimal",
     "parse_money",
     "seeded_fraction",

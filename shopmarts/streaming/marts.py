@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmarts.functions.clock import hour_start
 from shopmarts.functions.money import MONEY
 from shopmarts.operators import marts, reconcile, staging
 from shopmarts.streaming.keyed_log import keyed_log_sink, latest
@@ -78,13 +79,13 @@ def start_event_counts_hourly(
 ) -> StreamingQuery:
     """Count events per hour, event type and session as they arrive.
 
-    The hour is the start of the one-hour window of the event time, without a
-    zone. Keeping the session in the key is what makes the distinct session
+    The hour is the event time truncated to the hour, without a zone; an
+    event without a time counts in the NULL hour rather than being dropped. Keeping the session in the key is what makes the distinct session
     count exact; the counts per hour and type are summed when read.
     """
     events = staging.stg_events(raw_events)
     per_session = events.groupBy(
-        F.window("event_ts", "1 hour").start.alias("window_start"),
+        hour_start("event_ts").alias("window_start"),
         "event_type",
         "session_id",
     ).agg(F.count(F.lit(1)).alias("events"))

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shopmarts.functions import is_plain_decimal, parse_money, strip_whitespace, to_cents, trim_spaces
+from shopmarts.functions import hour_start, is_plain_decimal, parse_money, strip_whitespace, to_cents, trim_spaces
 from shopmarts.operators import marts, staging
 
 
@@ -111,3 +111,17 @@ def test_staging_models_stream_unchanged(spark):
     plan = staging.stg_events(raw)._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" not in plan and "Window" not in plan
     assert F is not None
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame(
+        [("2026-07-20 10:59:59.5",), ("2026-03-08 02:30:00",), (None,)], "t string"
+    ).select(F.col("t").cast("timestamp_ntz").alias("t"))
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        got = [r.h for r in df.select(hour_start("t").alias("h")).collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert [str(h) if h else None for h in got] == ["2026-07-20 10:00:00", "2026-03-08 02:00:00", None]

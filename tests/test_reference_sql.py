@@ -70,6 +70,7 @@ BATCH = [
 
 STREAMS = {
     "stream_land_events": "stg_events",
+    "stream_event_counts_hourly": "event_counts_hourly",
     "stream_daily_revenue": "daily_revenue",
     "stream_paid_by_order": "recon_paid_by_order",
 }
