@@ -182,3 +182,39 @@ def test_refresh_writes_tiers_in_order_and_stops_before_marts(spark, scratch_dir
     with pytest.raises(RuntimeError):
         jobs.refresh_models(stopped, on_published=stop)
     assert not any(stopped.exists(layer, name) for layer, name in MODEL_ORDER if layer == "marts")
+
+
+def test_hourly_stream_on_rocksdb_state_survives_restart(spark, scratch_dir):
+    """Made-up events in two files; the stream restarts between them on the RocksDB state store."""
+    ddl = RAW_SCHEMAS["raw_events"]
+    first = [
+        (1, 1, "s1", "2026-07-20 10:05:00", " View ", 5),
+        (1, 1, "s1", "2026-07-20 10:05:00", " View ", 5),
+        (2, 1, "s2", "2026-07-20 10:59:59", "view", 5),
+        (3, 2, "s3", None, "purchase", 6),
+    ]
+    second = [
+        (4, 1, "s1", "2026-07-20 10:30:00", "view", 5),
+        (5, 3, "s4", "2026-07-20 09:00:00", "view", 7),
+    ]
+    src = os.path.join(scratch_dir, "events")
+    log, checkpoint = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck")
+    schema = spark.createDataFrame([], ddl).schema
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        for n, chunk in enumerate((first, second)):
+            spark.createDataFrame(chunk, ddl).coalesce(1).write.parquet(f"{src}/part={n}")
+            stream = read_parquet_stream(spark, src, schema, max_files_per_trigger=1)
+            sm.start_event_counts_hourly(stream, log, checkpoint).awaitTermination()
+        got = {
+            (str(r.window_start) if r.window_start else None, r.event_type): (r.events, r.sessions)
+            for r in sm.current_event_counts_hourly(spark, log).collect()
+        }
+    finally:
+        spark.conf.unset(key)
+    assert got == {
+        ("2026-07-20 10:00:00", "view"): (4, 2),
+        (None, "purchase"): (1, 1),
+        ("2026-07-20 09:00:00", "view"): (1, 1),
+    }
