@@ -1,0 +1,33 @@
+"""Connected components of an undirected graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmarts.llm.frames import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``, ``b``).
+
+    Each round a node takes the smallest label among its neighbours, then the
+    label of that label, until nothing changes. Labels are folded before every
+    shuffle, so a node with very many neighbours costs each task one row.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(both.where("a <> b").distinct(), "edges")
+    labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "labels")
+    while True:
+        near = (
+            both.join(labels.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(F.min("label").alias("near"))
+        )
+        taken = labels.join(near, "a").select("a", "label", F.least("label", "near").alias("next"))
+        above = labels.select(F.col("a").alias("next"), F.col("label").alias("above"))
+        moved = stored(
+            taken.join(above, "next").select("a", F.least("next", "above").alias("label"), (F.least("next", "above") < F.col("label")).alias("changed")),
+            "labels",
+        )
+        labels = moved.select("a", "label")
+        if moved.where("changed").isEmpty():
+            return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
