@@ -7,11 +7,27 @@ whole result for the whole table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import decontamination, line_dedup, packing, quality, secret_scan
+from shopmarts.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    token_counts,
+    vector_search,
+    warc,
+)
+from shopmarts.llm.frames import shared_folder, stored
+
+# The date given to responses whose own date is unknown.
+CRAWL_DATE = "2026-07-23T00:00:00Z"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,7 +84,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its ids' digest and its place in a training sequence."""
     pieces = packing.tokenize_pieces(table(spark, folder, "documents"), vocabulary(packing.VOCABULARY))
-    return packing.pack(packing.stored(packing.digest_pieces(pieces), "pieces"))
+    return packing.pack(stored(packing.digest_pieces(pieces), "pieces"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +102,33 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"),
         F.array_join("near_items", ",").alias("near_items"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the class of near duplicates that it belongs to."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that two documents share, exactly or nearly."""
+    return passages.shared_passages(table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens per source, language and tokenizer, from a first delivery of all documents."""
+    docs = table(spark, folder, "documents")
+    counted = token_counts.count_tokens(docs, vocabulary(packing.VOCABULARY), "word_bpe_49k")
+    store = f"{shared_folder(docs)}/token-totals-{uuid.uuid4().hex}"
+    token_counts.commit_batch(token_counts.signed(counted, 1), store, "documents")
+    return token_counts.totals(spark, store)
+
+
+def warc_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The metadata and conversion records of all pages."""
+    return warc.derive_records(warc.responses_of_pages(table(spark, folder, "pages"), CRAWL_DATE))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector its five best others by inner product of whole-number components."""
+    vectors = vector_search.scaled_vectors(table(spark, folder, "embeddings"))
+    return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
