@@ -140,7 +140,7 @@ def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: f
     members = pairs.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), group, F.lit(1).alias("role"))
     leaders = pairs.select(F.col("b").alias("doc_id"), F.col("b").alias("leader"), group, F.lit(0).alias("role"))
     wanted = stored(members.unionByName(leaders.distinct()), "comparisons")
-    rows = wanted.join(docs.select("doc_id", "text"), "doc_id")
+    rows = wanted.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
 
     def compare(batches):
         leader, held = None, None
