@@ -41,8 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place them in training sequences."""
-    pieces = packing.tokenize_pieces(docs, vocabulary(packing.VOCABULARY))
-    return packing.pack(stored(packing.digest_pieces(pieces), "pieces"))
+    pieces = packing.tokenize_pieces(docs, vocabulary(packing.VOCABULARY), with_ids=False)
+    return packing.pack(stored(pieces, "pieces"))
 
 
 STAGES = [

@@ -83,8 +83,9 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its ids' digest and its place in a training sequence."""
-    pieces = packing.tokenize_pieces(table(spark, folder, "documents"), vocabulary(packing.VOCABULARY))
-    return packing.pack(stored(packing.digest_pieces(pieces), "pieces"))
+    docs = table(spark, folder, "documents")
+    pieces = packing.tokenize_pieces(docs, vocabulary(packing.VOCABULARY), with_ids=False)
+    return packing.pack(stored(pieces, "pieces"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -23,21 +24,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.llm.frames import map_batches, stored, texts
+from shopmarts.llm.frames import map_partition, slices, stored, texts
 
 SEQUENCE = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+# Documents tokenized at a time, to keep their words and ids few in memory.
+DOCUMENTS = 500
 # White space to str.split(), but not to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves, the others for the
+    characters from 256 on, in order.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that drops white space, one word at a time.
+    """Token ids of texts by a lower-casing byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins characters across white space, so the ids of
-    a text are those of its words; words seen before come from a dictionary.
+    a text are those of its words. Words seen before come from a dictionary;
+    new ones made of letters go straight to the merge model, all others
+    through the whole tokenizer. A full dictionary is set aside and the words
+    still met are taken over from it.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,38 +62,51 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.bytes = _byte_characters()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a lower-case word made of letters only."""
+        if (ids := self.known.get(word)) is None:
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes)
+            tokens = [t.id for t in self.model.tokenize(shown)]
+            ids = self.known[word] = struct.pack(f"<{len(tokens)}I", *tokens)
+        return ids
+
+    def _learn(self, words: set[str]) -> None:
+        again = words & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        others = []
+        for word in words - again:
+            stem = word[:-1] if word[-1] in ",." else word
+            if stem.isalpha() and (stem.isascii() or is_normalized("NFC", stem)) and stem == stem.lower():
+                self.known[word] = self._letters(stem) + (self._mark(word[-1]) if stem != word else b"")
+            else:
+                others.append(word)
+        if others:
+            coded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+            cuts = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(others) + 1))
+            raw = np.array(coded.ids, "<u4").tobytes()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(others, cuts.tolist(), cuts[1:].tolist()))
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        cuts = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words) + 1))
-        raw = np.array(coded.ids, "<u4").tobytes()
-        self.known.update((w, raw[a:b]) for w, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
+    def _mark(self, mark: str) -> bytes:
+        return struct.pack("<I", self.model.tokenize(mark)[0].id)
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        out: list[bytes] = [b""] * len(batch)
-        plain = []
-        for i, text in enumerate(batch):
-            if SEPARATORS.search(text) or any(s in text for s in self.special):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out[i] = np.array(ids, "<u4").tobytes()
-            else:
-                plain.append((i, lowered(text).split()))
-        for at in range(0, len(plain), 500):
-            part = plain[at : at + 500]
-            missing = set().union(*(words for _, words in part)) - self.known.keys()
-            if missing:
-                self._learn(sorted(missing))
-                missing = set().union(*(words for _, words in part)) - self.known.keys()
-                if missing:
-                    self._learn(sorted(missing))
-            for i, words in part:
-                out[i] = b"".join(map(self.known.__getitem__, words))
-        return out
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        whole = [SEPARATORS.search(t) or any(s in t for s in self.special) for t in batch]
+        words = [[] if w else lowered(t).split() for t, w in zip(batch, whole)]
+        self._learn(set().union(*words) - self.known.keys())
+        found = self.known.__getitem__
+        return [
+            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(found, own))
+            for t, w, own in zip(batch, whole, words)
+        ]
 
 
 def lowered(text: str) -> str:
@@ -95,30 +125,30 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenize_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """Cut every document's ids, its end id included, into pieces of ``length`` and a rest.
 
     Returns ``doc_id``, ``start`` (ids of the document before the piece),
-    ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit
-    numbers). A NULL or empty text is one piece that holds the end id alone.
+    ``length``, ``ids_crc32``, ``doc_tokens`` and, unless left out, ``ids``
+    (little-endian unsigned 32-bit numbers, which the CRC-32 is taken of). A
+    NULL or empty text is one piece that holds the end id alone.
     """
     end, width = np.array([END_ID], "<u4").tobytes(), 4 * length
+    ddl = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint" + ", ids binary" * with_ids
+    names = [field.split()[0] for field in ddl.split(", ")]
 
-    def cut(batch):
-        out = {"doc_id": [], "start": [], "length": [], "doc_tokens": [], "ids": []}
-        coded = word_tokenizer(vocabulary).encode(texts(batch))
-        for doc, ids in zip(batch.column("doc_id").to_pylist(), coded):
-            ids += end
-            for at in range(0, len(ids), width):
-                piece = ids[at : at + width]
-                for name, value in zip(out, (doc, at // 4, len(piece) // 4, len(ids) // 4, piece)):
-                    out[name].append(value)
-        return out
+    def cut(batches):
+        for batch in slices(batches, DOCUMENTS):
+            rows = []
+            coded = word_tokenizer(vocabulary).encode(texts(batch))
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), coded):
+                ids += end
+                for at in range(0, len(ids), width):
+                    piece = ids[at : at + width]
+                    rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+            yield dict(zip(names, zip(*rows)))
 
-    return map_batches(
-        docs.select("doc_id", "text"), cut,
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary",
-    )
+    return map_partition(docs.select("doc_id", "text"), cut, ddl)
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[int, tuple[int, ...]]]:
@@ -201,15 +231,3 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
     placed = rows.withColumn("placed", place("length", "rank"))
     return placed.select(*pieces.columns, "placed.sequence_id", "placed.offset")
-
-
-def digest_pieces(pieces: DataFrame) -> DataFrame:
-    """Pieces with ``ids_crc32``, the CRC-32 of their ids, in place of the ids."""
-
-    def digest(batch):
-        sums = [zlib.crc32(ids) for ids in batch.column("ids").to_pylist()]
-        return {c: batch.column(c) for c in ("doc_id", "start", "length", "doc_tokens")} | {"ids_crc32": sums}
-
-    return map_batches(
-        pieces, digest, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    )

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm.frames import texts, with_columns
-from shopmarts.llm.packing import word_tokenizer
+from shopmarts.llm.frames import map_partition, slices, texts
+from shopmarts.llm.packing import DOCUMENTS, word_tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
 DELTAS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint, batch string"
@@ -25,10 +25,14 @@ def count_tokens(docs: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
     The tokenizer must drop white space. NULL and empty texts have no tokens.
     """
 
-    def count(batch):
-        return {"n_tokens": [len(ids) // 4 for ids in word_tokenizer(vocabulary).encode(texts(batch))]}
+    def count(batches):
+        for batch in slices(batches, DOCUMENTS):
+            coded = word_tokenizer(vocabulary).encode(texts(batch))
+            kept = {c: batch.column(c) for c in ("doc_id", "source", "lang")}
+            yield kept | {"n_tokens": [len(ids) // 4 for ids in coded]}
 
-    counted = with_columns(docs.select("doc_id", "source", "lang", "text"), count, "n_tokens bigint", ["doc_id", "source", "lang"])
+    rows = docs.select("doc_id", "source", "lang", "text")
+    counted = map_partition(rows, count, "doc_id bigint, source string, lang string, n_tokens bigint")
     return counted.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "n_tokens")
 
 

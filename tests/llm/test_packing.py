@@ -21,6 +21,7 @@ def vocabulary():
 TEXTS = [
     "Hello, world. It's 42!", "", None, "ÜBER Straße ΣΑΣ İstanbul", "a\x1cb c", "x <|endoftext|> y", "été été",
     "word " * 9000, "same text", "same text", "...,,, a.b,c", "\n\t ",
+    "ÉTÉ, Å Å 한글 ß. ﬁn ñ,, ' it's 3,5 中文. ,.",
 ]
 
 
