@@ -29,7 +29,9 @@ from shopmarts.llm.frames import map_partition, slices, stored, texts
 SEQUENCE = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+# Punctuation that is a token of its own after a word; an apostrophe may belong to the word.
+END_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 # Documents tokenized at a time, to keep their words and ids few in memory.
 DOCUMENTS = 500
 # White space to str.split(), but not to tokenizers.
@@ -47,17 +49,18 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
-class WordTokenizer:
-    """Token ids of texts by a lower-casing byte-level tokenizer that drops white space.
+class WordTokenizer(dict):
+    """Token ids by a lower-casing byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins characters across white space, so the ids of
-    a text are those of its words. Words seen before come from a dictionary;
-    new ones made of letters go straight to the merge model, all others
-    through the whole tokenizer. A full dictionary is set aside and the words
-    still met are taken over from it.
+    a text are those of its words, and this is a dictionary of words that fills
+    itself: words of letters, with or without punctuation at their end, go
+    straight to the merge model, all others through the whole tokenizer. A full
+    dictionary is set aside, and words still met are taken over from it.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -65,50 +68,46 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.bytes = _byte_characters()
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _letters(self, word: str) -> bytes:
-        """Ids of a lower-case word made of letters only."""
-        if (ids := self.known.get(word)) is None:
-            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes)
-            tokens = [t.id for t in self.model.tokenize(shown)]
-            ids = self.known[word] = struct.pack(f"<{len(tokens)}I", *tokens)
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            stem = word.rstrip(END_MARKS)
+            if stem == word:
+                ids = self._piece(word) if is_lower_letters(word) else self._whole(word)
+            elif not stem or is_lower_letters(stem):
+                ids = (self[stem] if stem else b"") + self._piece(word[len(stem) :])
+            else:
+                ids = self._whole(word)
+        self[word] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        again = words & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        others = []
-        for word in words - again:
-            stem = word[:-1] if word[-1] in ",." else word
-            if stem.isalpha() and (stem.isascii() or is_normalized("NFC", stem)) and stem == stem.lower():
-                self.known[word] = self._letters(stem) + (self._mark(word[-1]) if stem != word else b"")
-            else:
-                others.append(word)
-        if others:
-            coded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-            cuts = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(others) + 1))
-            raw = np.array(coded.ids, "<u4").tobytes()
-            self.known.update((w, raw[a:b]) for w, a, b in zip(others, cuts.tolist(), cuts[1:].tolist()))
+    def _piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.bytes)
+        tokens = [t.id for t in self.model.tokenize(shown)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
 
-    def _mark(self, mark: str) -> bytes:
-        return struct.pack("<I", self.model.tokenize(mark)[0].id)
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        whole = [SEPARATORS.search(t) or any(s in t for s in self.special) for t in batch]
-        words = [[] if w else lowered(t).split() for t, w in zip(batch, whole)]
-        self._learn(set().union(*words) - self.known.keys())
-        found = self.known.__getitem__
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
         return [
-            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(found, own))
-            for t, w, own in zip(batch, whole, words)
+            self._whole(text)
+            if SEPARATORS.search(text) or any(s in text for s in self.special)
+            else b"".join(map(self.__getitem__, lowered(text).split()))
+            for text in batch
         ]
 
 
+def is_lower_letters(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower()
+
+
 def lowered(text: str) -> str:
     """Lower case where that leaves the ids of a lower-casing tokenizer as they are."""
     if text.isascii():
