@@ -2,8 +2,9 @@
 
 Spark's CSV writer trims leading and trailing white space by default, which
 would silently clean a raw layer; these helpers turn that off on both sides.
-NULL is written as an empty unquoted field and an empty string as ``""``, so
-both survive a round trip. Files are read by header names: a header that lacks
+NULL is written as an empty unquoted field and an empty string as ``""``, and
+both are read back as what they were. Values with line breaks need
+``multi_line=True`` to be read; such files are not split between tasks. Files are read by header names: a header that lacks
 a required column fails the read instead of shifting columns.
 """
 
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Reading gives unquoted empty fields this value, which then counts as NULL.
+_MISSING = "\0missing\0"
+
 _KEEP_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -46,6 +50,8 @@ def read_csv_text(
         .option("header", "true")
         .option("sep", sep)
         .option("escape", '"')
+        .option("nullValue", _MISSING)
+        .option("emptyValue", "")
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
         .csv(paths)

@@ -16,34 +16,48 @@ per-split table has one row per split, not per data row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmarts.sources.csv import read_csv_text
 
 
-def list_files_in_order(spark: SparkSession, paths: list[str]) -> list[str]:
+# Some URIs have one slash after the scheme and some three; compared are those with one.
+_SCHEME = "^([^:/]+):/+"
+
+
+def name_order(name: str) -> list:
+    """Sort key of a file name in which numbers count as numbers: part-99999 before part-100000."""
+    return [int(part) if part.isdigit() else part for part in re.split("([0-9]+)", name)] + [name]
+
+
+def list_files_in_order(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
     """Expand folders into their data files, sorted by name, keeping path order.
 
-    Hidden files and those starting with ``_`` (such as ``_SUCCESS``) are
-    skipped, as Spark's readers skip them.
+    Each file comes as its path and as the URI by which a scan reports it, in
+    which spaces, ``%`` and the like are escaped. Hidden files and those
+    starting with ``_`` (such as ``_SUCCESS``) are skipped, as Spark's readers
+    skip them.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files: list[str] = []
+    files: list[tuple[str, str]] = []
+
+    def both(path) -> tuple[str, str]:
+        return path.toString(), re.sub(_SCHEME, r"\1:/", path.toUri().toString())
+
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         fs = hp.getFileSystem(conf)
         status = fs.getFileStatus(hp)
         if status.isDirectory():
-            names = []
-            for st in fs.listStatus(hp):
-                name = st.getPath().getName()
-                if st.isFile() and not name.startswith((".", "_")):
-                    names.append(st.getPath().toString())
-            files.extend(sorted(names))
+            found = [st.getPath() for st in fs.listStatus(hp) if st.isFile()]
+            data = [f for f in found if not f.getName().startswith((".", "_"))]
+            files.extend(both(f) for f in sorted(data, key=lambda f: name_order(f.getName())))
         else:
-            files.append(status.getPath().toString())
+            files.append(both(status.getPath()))
     return files
 
 
@@ -58,26 +72,28 @@ def read_csv_in_file_order(
     """Read CSV files as text and add ``line_col``, the 1-based data row position.
 
     Rows are numbered across the files in the order given (a folder counts as
-    its files in name order). Header rows are not counted.
+    its files in name order, numbers in names compared as numbers). Header rows are not counted.
     """
     files = list_files_in_order(spark, paths)
     if not files:
         raise ValueError(f"no data files under {paths!r}")
-    text = read_csv_text(spark, files, sep=sep, multi_line=multi_line)
+    text = read_csv_text(spark, [path for path, _ in files], sep=sep, multi_line=multi_line)
     data_cols = [F.col(f"`{c}`") for c in text.columns]
     scanned = text.select(
         *data_cols,
-        F.col("_metadata.file_path").alias("_file"),
+        F.regexp_replace("_metadata.file_path", _SCHEME, "$1:/").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
     file_index = spark.createDataFrame(
-        list(enumerate(files)), "_file_index int, _file string"
+        [(i, uri) for i, (_, uri) in enumerate(files)], "_file_index int, _file string"
     )
+    unknown = F.raise_error(F.concat(F.lit("rows of a file that was not listed: "), "_file"))
     splits = (
         scanned.groupBy("_file", "_block")
         .agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first_mono"))
-        .join(file_index, "_file")
+        .join(file_index, "_file", "left")
+        .withColumn("_file_index", F.coalesce("_file_index", unknown.cast("int")))
     )
     in_order = Window.orderBy("_file_index", "_block").rowsBetween(
         Window.unboundedPreceding, -1
