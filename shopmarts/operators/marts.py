@@ -107,18 +107,21 @@ def customer_lifetime_value(dim_customers: DataFrame, fct_orders: DataFrame) ->
     )
 
 
-def daily_revenue(fct_orders: DataFrame) -> DataFrame:
+def daily_revenue(fct_orders: DataFrame, copies: str | None = None) -> DataFrame:
     """Per order date: valid orders, distinct valid buyers, revenue, average order value.
 
     Dates are not gap-filled; the NULL date is one row, sorted last.
-    ``count_distinct(when(...))`` keeps the filtered distinct count to one
+    ``copies`` names a column that tells how many equal orders a row stands
+    for. ``count_distinct(when(...))`` keeps the filtered distinct count to one
     extra aggregation level instead of an ``Expand``.
     """
     valid = F.col("is_valid_sale")
+    weight = F.col(copies) if copies else F.lit(1)
+    revenue = F.col("net_revenue") * weight if copies else F.col("net_revenue")
     per_day = fct_orders.groupBy("order_date").agg(
-        F.count_if(valid).alias("orders"),
+        F.sum(F.when(valid, weight).otherwise(0)).alias("orders"),
         F.count_distinct(F.when(valid, F.col("customer_id"))).alias("buyers"),
-        F.sum("net_revenue").cast(MONEY).alias("revenue"),
+        F.sum(revenue).cast(MONEY).alias("revenue"),
     )
     return per_day.select(
         "order_date",

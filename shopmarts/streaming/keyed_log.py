@@ -38,9 +38,11 @@ def latest(spark: SparkSession, root: str, keys: Sequence[str], ddl: str) -> Dat
     """
     schema = StructType.fromDDL(ddl)
     fields = [f for f in schema.fieldNames() if f not in keys]
-    if not _has_batches(spark, root):
+    batches = _complete_batches(spark, root)
+    if not batches:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{_ddl(schema)}, {BATCH_COLUMN} bigint").parquet(root)
+    reader = spark.read.schema(f"{_ddl(schema)}, {BATCH_COLUMN} bigint").option("basePath", root)
+    log = reader.parquet(*batches)
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*fields), F.col(BATCH_COLUMN)).alias("_row")
     )
@@ -51,12 +53,16 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _has_batches(spark: SparkSession, root: str) -> bool:
+def _complete_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the batches whose write has ended, which Spark marks with ``_SUCCESS``."""
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(root)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hp):
-        return False
-    return any(
-        st.getPath().getName().startswith(f"{BATCH_COLUMN}=") for st in fs.listStatus(hp)
-    )
+        return []
+    folders = [st.getPath() for st in fs.listStatus(hp)]
+    return [
+        f.toString()
+        for f in folders
+        if f.getName().startswith(f"{BATCH_COLUMN}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))
+    ]

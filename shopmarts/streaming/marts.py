@@ -103,9 +103,10 @@ def current_event_counts_hourly(spark: SparkSession, log_root: str) -> DataFrame
 
 # ---- daily revenue -----------------------------------------------------------
 
+_ORDER_KEY = ["is_line", "order_id", "customer_id", "order_date", "is_valid_sale"]
 _ORDER_STATE = (
-    "order_id bigint, header_rows bigint, customer_id bigint, order_date date, "
-    "is_valid_sale boolean, gross_revenue decimal(22,2)"
+    "is_line boolean, order_id bigint, customer_id bigint, order_date date, is_valid_sale boolean, "
+    "copies bigint, gross_revenue decimal(22,2)"
 )
 
 
@@ -116,57 +117,45 @@ def start_daily_revenue(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep one running entry per order id from header rows and lines in any order.
+    """Count every distinct header and sum the lines of every order, in any order of arrival.
 
-    Headers and lines are unioned into one stream and aggregated per order:
-    the number of header rows (a replayed header counts again, as in the
-    order fact), the header values (copies are equal) and the line revenue.
-    A line that arrives before its order simply waits in the state.
+    Headers and lines are unioned into one stream. A header's entry is keyed by
+    all the values that the mart reads, so an order sent again with another
+    status or date is a row of its own, as in the order fact, and exact repeats
+    are a count. Lines are summed per order id; lines without an id belong to
+    no order and are left out.
     """
     headers = staging.stg_orders(raw_orders).select(
-        "order_id",
-        F.lit(1).cast("bigint").alias("header_rows"),
-        "customer_id",
-        "order_date",
-        "is_valid_sale",
+        F.lit(False).alias("is_line"),
+        *_ORDER_KEY[1:],
         F.lit(None).cast("decimal(12,2)").alias("line_revenue"),
     )
-    lines = staging.stg_order_items(raw_order_items).select(
+    lines = staging.stg_order_items(raw_order_items).where("order_id IS NOT NULL").select(
+        F.lit(True).alias("is_line"),
         "order_id",
-        F.lit(0).cast("bigint").alias("header_rows"),
         F.lit(None).cast("bigint").alias("customer_id"),
         F.lit(None).cast("date").alias("order_date"),
         F.lit(None).cast("boolean").alias("is_valid_sale"),
         "line_revenue",
     )
-    per_order = headers.unionByName(lines).groupBy("order_id").agg(
-        F.sum("header_rows").alias("header_rows"),
-        F.max("customer_id").alias("customer_id"),
-        F.max("order_date").alias("order_date"),
-        F.max("is_valid_sale").alias("is_valid_sale"),
-        F.sum("line_revenue").alias("gross_revenue"),
+    entries = headers.unionByName(lines).groupBy(*_ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("line_revenue").alias("gross_revenue")
     )
-    return _start(per_order, log_root, checkpoint, "daily_revenue", available_now)
+    return _start(entries, log_root, checkpoint, "daily_revenue", available_now)
 
 
 def current_daily_revenue(spark: SparkSession, log_root: str) -> DataFrame:
     """The daily revenue mart over what the stream has seen, via the batch mart code.
 
-    Every order with at least one header row becomes that many order-fact
-    rows (``sequence`` of its header count; replays are rare, so this adds
-    almost nothing), with the order fact's revenue rules, and then goes
-    through the batch ``daily_revenue``.
+    Headers meet the sums of their lines by order id, with the order fact's
+    revenue rules; repeated headers weigh as often as they came.
     """
-    per_order = latest(spark, log_root, ["order_id"], _ORDER_STATE).where(F.col("header_rows") > 0)
+    entries = latest(spark, log_root, _ORDER_KEY, _ORDER_STATE)
+    sums = entries.where("is_line").select("order_id", "gross_revenue")
+    headers = entries.where("NOT is_line").drop("gross_revenue").join(sums, "order_id", "left")
     gross = F.coalesce(F.col("gross_revenue").cast(MONEY), F.lit(0).cast(MONEY))
-    fact_rows = per_order.select(
-        F.explode(F.sequence(F.lit(1), F.col("header_rows").cast("int"))).alias("_copy"),
-        "customer_id",
-        "order_date",
-        "is_valid_sale",
-        F.when(F.col("is_valid_sale"), gross).otherwise(F.lit(0).cast(MONEY)).alias("net_revenue"),
-    ).drop("_copy")
-    return marts.daily_revenue(fact_rows)
+    net = F.when(F.col("is_valid_sale"), gross).otherwise(F.lit(0).cast(MONEY))
+    return marts.daily_revenue(headers.withColumn("net_revenue", net), copies="copies")
 
 
 # ---- paid totals per order ---------------------------------------------------
