@@ -15,3 +15,22 @@ def hour_start(ts: Column | str) -> Column:
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def _strict(name: str, pattern: str, kind: str) -> Column:
+    text = F.col(name).cast("string")
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)).cast(kind)
+    return F.when(text.isNull() | text.rlike(pattern), text.cast(kind)).otherwise(unreadable)
+
+
+def strict_date(name: str) -> Column:
+    """``yyyy-MM-dd`` text as a date; any other text fails the job, also a partial date."""
+    return _strict(name, r"^\d{4}-\d{2}-\d{2}\z", "date")
+
+
+def strict_timestamp(name: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as a time without a zone; any other text fails the job.
+
+    ``T`` may stand between date and time, and up to six digits of a second may follow.
+    """
+    return _strict(name, r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z", "timestamp_ntz")

@@ -218,14 +218,13 @@ def funnel_by_day(stg_events: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("session_date"))
 
 
-def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Valid orders and an estimate of distinct valid buyers per order date.
 
     The estimate is a HyperLogLog++ sketch per date: fixed memory per group,
     merged across partitions, and independent of row order and partitioning.
-    A relative standard error of 2% (4,096 registers, about 3 KB per date and
-    partition) keeps about 95% of dates within 4% and every date well within
-    15%, at a quarter of the shuffle of a 1% sketch; small days are counted
+    A relative standard error of 1% (16,384 registers, about 12 KB per date and
+    partition) keeps about 95% of dates within 2%; small days are counted
     almost exactly by the sketch's linear-counting range.
     """
     valid = F.col("is_valid_sale")
@@ -235,3 +234,59 @@ def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.02) ->
         .cast("bigint")
         .alias("buyers_estimate"),
     ).orderBy(F.asc_nulls_last("order_date"))
+
+
+def _valid_copies(fct_orders: DataFrame) -> DataFrame:
+    """Per order id and month, how many valid rows the order fact has; mostly one."""
+    valid = fct_orders.where("is_valid_sale AND order_id IS NOT NULL")
+    month = F.trunc("order_date", "month").alias("month")
+    return valid.groupBy("order_id", month).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def revenue_by_category_month(
+    stg_order_items: DataFrame, dim_products: DataFrame, fct_orders: DataFrame
+) -> DataFrame:
+    """Net revenue per month of the order date and product category.
+
+    Lines are summed per product and month before they meet the catalog. The
+    NULL month holds orders without a date, the NULL category unknown products.
+    """
+    sold = stg_order_items.join(_valid_copies(fct_orders), "order_id")
+    per_product = sold.groupBy("month", "product_id").agg(F.sum(F.col("line_revenue") * F.col("copies")).alias("revenue"))
+    named = per_product.join(dim_products.select("product_id", "category"), "product_id", "left")
+    total = F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY)
+    return named.groupBy("month", "category").agg(total.alias("net_revenue"))
+
+
+def repeat_purchase_rate(dim_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per signup month: customers, those with two or more different valid orders, and their share."""
+    valid = stg_orders.where("is_valid_sale").select("customer_id", "order_id")
+    several = valid.groupBy("customer_id").agg((F.min("order_id") < F.max("order_id")).alias("again"))
+    joined = dim_customers.join(several, "customer_id", "left")
+    counted = joined.groupBy(F.trunc("signup_date", "month").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("again").alias("repeat_customers")
+    )
+    return counted.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+def product_profit(stg_order_items: DataFrame, dim_products: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Per catalog product: units, revenue and profit of valid sales; profit is NULL without a cost.
+
+    Units of lines without a price bring no profit and no cost.
+    """
+    sold = stg_order_items.join(_valid_copies(fct_orders), "order_id")
+    units, revenue = F.col("quantity") * F.col("copies"), F.col("line_revenue") * F.col("copies")
+    per_product = sold.groupBy("product_id").agg(
+        F.sum(units).alias("units"),
+        F.sum(revenue).alias("revenue"),
+        F.sum(F.when(F.col("line_revenue").isNotNull(), units)).alias("priced_units"),
+    )
+    joined = dim_products.select("product_id", "cost").join(per_product, "product_id", "left")
+    income = F.coalesce(F.col("revenue").cast(MONEY), F.lit(0).cast(MONEY))
+    spent = F.col("cost") * F.coalesce("priced_units", F.lit(0)).cast("decimal(18,0)")
+    return joined.select(
+        "product_id",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        income.alias("revenue"),
+        (income - spent).cast(MONEY).alias("profit"),
+    )

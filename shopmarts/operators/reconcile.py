@@ -180,6 +180,22 @@ def recon_summary(report: DataFrame, orphans: DataFrame, duplicates: DataFrame)
     )
 
 
+def recon_currency_totals(report: DataFrame) -> DataFrame:
+    """Outcome counts and money totals per currency, as written in the order export.
+
+    Nothing is converted; payments count in the currency of the order they match.
+    """
+    matched = F.col("reconciliation_status") == "matched"
+    return report.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(matched).alias("matched"),
+        F.count_if(~matched).alias("exceptions"),
+        F.sum("order_total").cast(MONEY).alias("order_value"),
+        F.sum("paid_total").cast(MONEY).alias("paid_value"),
+        F.sum("balance").cast(MONEY).alias("open_balance"),
+    )
+
+
 def reconcile(orders: DataFrame, payments: DataFrame, order_col: str = "export_line") -> dict[str, DataFrame]:
     """All reconciliation frames, lazily, from the two raw exports.
 

@@ -8,6 +8,7 @@ tests run it with DuckDB and compare it with the Spark operators.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from shopmarts.operators.star import MODEL_ORDER
@@ -46,4 +47,8 @@ def reference_sql(name: str) -> str:
     body = sql_file(name)
     before = _MODELS[: _MODELS.index(name)] if name in _MODELS else _MODELS
     ctes = ",\n".join(f"{m} AS (\n{sql_file(m)}\n)" for m in before)
-    return f"WITH {ctes}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    if re.search("^WITH ", body, re.MULTILINE):
+        return f"WITH {ctes},\nresult AS (\n{body}\n)\nSELECT * FROM result"
+    return f"WITH {ctes}\n{body}"

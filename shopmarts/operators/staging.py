@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.functions.clock import strict_date, strict_timestamp
 from shopmarts.functions.money import to_cents
 from shopmarts.functions.text import trim_spaces
 
@@ -46,7 +47,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
         F.lower(trim_spaces("email")).alias("email"),
         F.upper(trim_spaces("country")).alias("country"),
         F.lower(trim_spaces("segment")).alias("segment"),
-        F.col("signup_date").cast("date").alias("signup_date"),
+        strict_date("signup_date").alias("signup_date"),
     )
     tie_break = ("email", "first_name", "last_name", "country", "segment", "signup_date")
     return first_per_key(cleaned, ["customer_id"], [F.asc_nulls_last(c) for c in tie_break])
@@ -72,7 +73,7 @@ def stg_orders(
     The flag is an allow-list: an unknown status gives false, a NULL one NULL.
     Channel is trimmed but keeps its case.
     """
-    order_ts = F.col("order_ts").cast("timestamp_ntz")
+    order_ts = strict_timestamp("order_ts")
     status = F.lower(trim_spaces("status"))
     return raw_orders.select(
         F.col("order_id").cast("bigint").alias("order_id"),
@@ -103,7 +104,7 @@ def stg_events(raw_events: DataFrame) -> DataFrame:
         F.col("event_id").cast("bigint").alias("event_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("session_id").cast("string").alias("session_id"),
-        F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
+        strict_timestamp("event_ts").alias("event_ts"),
         F.lower(trim_spaces("event_type")).alias("event_type"),
         F.col("product_id").cast("bigint").alias("product_id"),
     )

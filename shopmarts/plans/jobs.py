@@ -83,7 +83,7 @@ def land_csv_feeds(
     becomes NULL. A header that lacks a column of the schema raises
     ``ValueError`` before anything is written.
     """
-    frames = {name: read_csv_feed(spark, p, RAW_SCHEMAS[name]) for name, p in paths.items()}
+    frames = {name: read_csv_feed(spark, p, RAW_SCHEMAS[name], multi_line=True) for name, p in paths.items()}
     return land_raw_feeds(frames, warehouse, layer)
 
 

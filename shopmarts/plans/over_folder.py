@@ -216,6 +216,25 @@ def recon_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _recon(spark, folder)["summary"]
 
 
+def recon_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.recon_currency_totals(_recon(spark, folder)["report"])
+
+
+def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.revenue_by_category_month(s["stg_order_items"], s["dim_products"], s["fct_orders"])
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.repeat_purchase_rate(s["dim_customers"], s["stg_orders"])
+
+
+def product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.product_profit(s["stg_order_items"], s["dim_products"], s["fct_orders"])
+
+
 def _output_dir(spark: SparkSession, folder: str, job: str) -> str:
     """A folder for a job's outputs under the warehouse, one per input folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
@@ -247,7 +266,7 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_parquet_feed(spark, folder, "raw_customers")
     path = _output_dir(spark, folder, "raw_customers_csv")
     write_csv(raw, path)
-    return read_csv_feed(spark, path, RAW_SCHEMAS["raw_customers"])
+    return read_csv_feed(spark, path, RAW_SCHEMAS["raw_customers"], multi_line=True)
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:

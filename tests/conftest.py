@@ -1,36 +1,19 @@
-"""Shared fixtures: one local Spark session, the test-data folders, DuckDB views."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
+from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = (
-    "raw_customers",
-    "raw_products",
-    "raw_orders",
-    "raw_order_items",
-    "raw_events",
-    "order_export",
-    "payment_export",
-)
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root.rstrip("/")
-
-
-def data_folder(name: str) -> str:
-    """A folder of test tables: ``sf0.01``, ``odd`` (next to the scale folders), ..."""
-    return f"{data_root()}/{name}"
-
+# Tests and Python workers find the library whatever folder pytest starts in.
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,11 +38,3 @@ def spark(tmp_path_factory):
 def scratch_dir():
     """A new local folder for one test's files."""
     return tempfile.mkdtemp(prefix="shopmarts-test-")
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per feed of ``folder``."""
-    con = duckdb.connect()
-    for name in FEEDS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con

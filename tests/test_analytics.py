@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_folder
+from shop_tables import data_folder
 from pyspark.sql import functions as F
 
 from shopmarts.operators import analytics

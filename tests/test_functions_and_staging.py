@@ -110,7 +110,6 @@ def test_staging_models_stream_unchanged(spark):
                                     "event_ts string, event_type string, product_id bigint")
     plan = staging.stg_events(raw)._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" not in plan and "Window" not in plan
-    assert F is not None
 
 
 def test_hour_start_ignores_the_session_time_zone(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows
-from conftest import data_folder, duck_over
+from shop_tables import data_folder, duck_over
 
 from shopmarts.operators.reference_sql import reference_sql
 from shopmarts.plans import over_folder as q
@@ -66,6 +66,10 @@ BATCH = [
     "recon_orphan_payments",
     "recon_exceptions",
     "recon_summary",
+    "recon_currency_totals",
+    "revenue_by_category_month",
+    "repeat_purchase_rate",
+    "product_profit",
 ]
 
 STREAMS = {
