@@ -21,8 +21,8 @@ from shopmarts.llm.words import hash_words
 WINDOW = 10
 # Characters of text in one block of the index, about.
 BLOCK_SIZE = 8 << 20
-# Benchmark words sent to the tasks at a time; larger benchmarks are searched in several passes.
-PASS_WORDS = 4_000_000
+# Characters of benchmark text sent to the tasks at a time; larger benchmarks take several passes.
+PASS_CHARACTERS = 4_000_000
 
 INDEX = (
     "doc_ids array<bigint>, bounds array<bigint>, terms binary, counts binary, positions binary"
@@ -147,8 +147,8 @@ def _search_block(block: Block, windows: dict, slack: int) -> tuple[dict, dict,
                         into.setdefault(doc, set()).add(int(owners[k]))
                         if not allowed:
                             spans.setdefault(doc, []).append((start, start + size))
-                    if not allowed and len(found) == counts[k].min():
-                        break
+                    if len(found) == counts[k].min():
+                        break  # every place of the rarest word is a whole match, so none is left to be near
     return spans, exact, near
 
 
@@ -193,12 +193,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     Returns ``doc_id``, ``n_words``, ``spans`` (disjoint, ascending),
     ``items`` and ``near_items``. NULL texts have no words and match nothing;
     items without words are never found; rows of equal id stay separate.
-    The benchmark is searched in passes of at most PASS_WORDS characters'
-    worth of items, so its size is not limited.
+    The benchmark is searched in passes of about PASS_CHARACTERS each, so its
+    size is not limited.
     """
     index = stored(build_index(docs), "word-positions")
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = total // PASS_WORDS + 1
+    passes = total // PASS_CHARACTERS + 1
     rows = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL")
     found = []
     for k in range(passes):

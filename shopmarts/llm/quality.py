@@ -27,7 +27,7 @@ KEEP_SCORE = 0.3
 HIDDEN = 32
 STEPS = 3_000
 BATCH = 1_000
-RATE = 0.003
+RATE = 0.01
 
 _SINGLE = b" \n|,.!?;:'\"#$%&*-_/\\()[]{}<>=+@"
 _CLASSES = {

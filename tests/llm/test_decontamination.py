@@ -45,8 +45,8 @@ def case():
 def test_matches_brute_force(spark, documents, monkeypatch):
     docs, items = case()
     bench = spark.createDataFrame(items, "item_id string, text string")
-    for pass_words in (dc.PASS_WORDS, 700):
-        monkeypatch.setattr(dc, "PASS_WORDS", pass_words)
+    for characters in (dc.PASS_CHARACTERS, 700):
+        monkeypatch.setattr(dc, "PASS_CHARACTERS", characters)
         for r in dc.find_contamination(documents(docs), bench).collect():
             n_hit = sum(s["end"] - s["start"] for s in r["spans"])
             assert (r["n_words"], n_hit, sorted(r["items"])) == expected(docs[r["doc_id"]], items), r["doc_id"]
