@@ -218,6 +218,27 @@ def funnel_by_day(stg_events: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("session_date"))
 
 
+def conversion_by_segment(stg_events: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The shopping funnel per customer segment, over whole sessions.
+
+    A session belongs to the smallest customer id among its events. Guests,
+    unknown customers and those without a segment share the NULL row.
+    """
+    t = F.col("event_type")
+    sessions = stg_events.groupBy("session_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        *(F.max(F.coalesce(t == step, F.lit(False))).alias(step) for step in ("view", "add_to_cart", "purchase")),
+    )
+    joined = sessions.join(dim_customers.select("customer_id", "segment"), "customer_id", "left")
+    per_segment = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("view").alias("with_view"),
+        F.count_if("add_to_cart").alias("with_cart"),
+        F.count_if("purchase").alias("with_purchase"),
+    )
+    return per_segment.withColumn("purchase_rate", F.col("with_purchase") / F.col("sessions"))
+
+
 def approx_daily_buyers(fct_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Valid orders and an estimate of distinct valid buyers per order date.
 

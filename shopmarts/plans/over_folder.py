@@ -235,6 +235,11 @@ def product_profit(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_profit(s["stg_order_items"], s["dim_products"], s["fct_orders"])
 
 
+def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.conversion_by_segment(s["stg_events"], s["dim_customers"])
+
+
 def _output_dir(spark: SparkSession, folder: str, job: str) -> str:
     """A folder for a job's outputs under the warehouse, one per input folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]

@@ -70,6 +70,7 @@ BATCH = [
     "revenue_by_category_month",
     "repeat_purchase_rate",
     "product_profit",
+    "conversion_by_segment",
 ]
 
 STREAMS = {
