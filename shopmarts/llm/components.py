@@ -24,10 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         taken = labels.join(near, "a").select("a", "label", F.least("label", "near").alias("next"))
         above = labels.select(F.col("a").alias("next"), F.col("label").alias("above"))
-        moved = stored(
-            taken.join(above, "next").select("a", F.least("next", "above").alias("label"), (F.least("next", "above") < F.col("label")).alias("changed")),
-            "labels",
+        lowest = F.least("next", "above")
+        moved = taken.join(above, "next").select(
+            "a", lowest.alias("label"), (lowest < F.col("label")).alias("changed")
         )
+        moved = stored(moved, "labels")
         labels = moved.select("a", "label")
         if moved.where("changed").isEmpty():
             return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))

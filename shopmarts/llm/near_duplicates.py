@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         lead = named.groupBy("bucket").agg(
             F.min(order).alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
         )
-        lead = stored(lead.where("low < high").select("bucket", "lead.doc_id", "lead.component").toDF("bucket", "b", "other"), "leaders")
+        lead = lead.where("low < high").select("bucket", "lead.doc_id", "lead.component")
+        lead = stored(lead.toDF("bucket", "b", "other"), "leaders")
         pairs = named.join(lead, "bucket").where("component <> other").select(F.col("doc_id").alias("a"), "b").distinct()
         if tried is not None:
             both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))

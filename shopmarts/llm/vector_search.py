@@ -139,7 +139,9 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int, n_pivots: int =
     def every(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    asked = table.where(is_query).select("*", dealt(query_groups).alias("h"), every(groups).alias("g"), F.lit(0).alias("role"))
+    asked = table.where(is_query).select(
+        "*", dealt(query_groups).alias("h"), every(groups).alias("g"), F.lit(0).alias("role")
+    )
     offered = table.select("*", every(query_groups).alias("h"), dealt(groups).alias("g"), F.lit(1).alias("role"))
     key = ["size", "g", "h"]
     rows = asked.unionByName(offered).repartition(*key).sortWithinPartitions(*key, "role")

@@ -23,6 +23,10 @@ from shopmarts.llm.frames import map_batches
 HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
 )
+# For metadata the head stays: it holds the title.
+HIDDEN_BODY = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
+)
 BLOCK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
     r"""|section|table|td|th|tr|ul)\b(?:[^<>"']|"[^"<]*"|'[^'<]*')*+>""",
@@ -75,9 +79,6 @@ def metadata_fields(uri: str, source_headers: str, payload_digest: str, page: st
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
-HIDDEN_BODY = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
-
-
 def responses_of_pages(pages: DataFrame, date: str) -> DataFrame:
     """Response records for a table of fetched pages (``page_id``, ``url``, ``html``).
 
@@ -105,7 +106,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """
 
     def derive(batch):
-        out: dict[str, list] = {c: [] for c in ("record_id", "warc_type", "refers_to", "target_uri", "source_digest", "header", "block")}
+        out: dict[str, list] = {field.split()[0]: [] for field in RECORDS.split(", ")}
         columns = (batch.column(c).to_pylist() for c in ("record_id", "target_uri", "date", "http_headers", "payload"))
         for source, uri, date, headers, page in zip(*columns):
             page = page or ""
