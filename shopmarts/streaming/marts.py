@@ -80,8 +80,8 @@ def start_event_counts_hourly(
     """Count events per hour, event type and session as they arrive.
 
     The hour is the event time truncated to the hour, without a zone; an
-    event without a time counts in the NULL hour rather than being dropped. Keeping the session in the key is what makes the distinct session
-    count exact; the counts per hour and type are summed when read.
+    event without a time counts in the NULL hour rather than being dropped.
+    Keeping the session in the key is what makes the distinct session count exact; the counts per hour and type are summed when read.
     """
     events = staging.stg_events(raw_events)
     per_session = events.groupBy(
