@@ -5,18 +5,20 @@ occurs in the text and, mildly, by how rare it is in the corpus. Improved
 consistent weighted sampling draws samples that two texts share with a
 probability equal to their weighted Jaccard similarity; texts that share all
 samples of a band meet in a bucket. There each is compared exactly with one
-leader, not with every other, so a group of very many copies costs as many
-comparisons as it has members. Later rounds take other leaders, for members
-that their bucket's leader did not link.
+leader, not with every other, so a group of very many copies costs about as
+many comparisons as it has members. Texts that stay apart get more leaders,
+twice as many each time, until every two texts of a bucket were compared or
+are joined by a chain of links.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.components import connected_components
@@ -27,7 +29,6 @@ WORDS = 5
 SIMILARITY = 0.8
 # 9 bands of 3 samples: at similarity 0.8 a pair meets in some band with probability 0.998.
 BANDS, ROWS = 9, 3
-ROUNDS = 3
 # Document frequencies are counted in this many hashed classes of word runs.
 CLASSES = 1 << 16
 # A run found in one document weighs up to about a tenth more than one found in
@@ -131,7 +132,7 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of documents that are at least so similar.
+    """The ``pairs`` (``a``, ``b``) of documents that are at least so similar, with their ``similarity``.
 
     The text of ``b`` goes to each group of its comparisons once and the texts
     of ``a`` stream past it, so nothing but one text is held in memory.
@@ -145,19 +146,26 @@ def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: f
     def compare(batches):
         leader, held = None, None
         for batch in batches:
-            out = {"a": [], "b": []}
+            out = {"a": [], "b": [], "similarity": []}
             marks = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "leader", "role")))
             for (doc, other, role), (_, runs, counts) in zip(marks, runs_of_texts(texts(batch))):
                 weighted = runs, counts * weights[_class_of(runs)]
                 if role == 0:
                     leader, held = other, weighted
-                elif other == leader and weighted_jaccard(weighted, held) >= similarity:
-                    out["a"].append(doc)
-                    out["b"].append(other)
+                elif other == leader and (alike := weighted_jaccard(weighted, held)) >= similarity:
+                    for column, value in zip(out.values(), (doc, other, alike)):
+                        column.append(value)
             yield out
 
     spread = rows.repartition("leader", "group").sortWithinPartitions("leader", "group", "role")
-    return map_partition(spread, compare, "a bigint, b bigint")
+    return map_partition(spread, compare, "a bigint, b bigint, similarity double")
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """``node``, ``component`` and ``closeness``, the sum of its similarities, for every linked document."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "similarity")
+    closeness = ends.groupBy("node").agg(F.sum("similarity").alias("closeness"))
+    return connected_components(links).join(closeness, "node")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,37 +176,45 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     length, texts without words if their characters are equal (NULL counts as
     empty).
     """
-    weights = rarity_weights(docs)
+    spark, weights = docs.sparkSession, rarity_weights(docs)
     signed = stored(signatures(docs, weights), "signatures")
     first = signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     first = stored(first.select("text_key", "first.*"), "distinct-texts")
     buckets = stored(first.select("doc_id", F.explode("bands").alias("bucket")), "buckets")
     links = tried = None
-    classes = first.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    for turn in range(ROUNDS):
+    classes = spark.createDataFrame([], "node bigint, component bigint, closeness double")
+    for turn in itertools.count():
         named = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "closeness"
         )
         named = stored(named, "members")
-        order = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
-        lead = named.groupBy("bucket").agg(
-            F.min(order).alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
+        parts = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        mixed = stored(parts.where("low < high").select("bucket"), "mixed-buckets")
+        if mixed.isEmpty():
+            break
+        named = named.join(mixed, "bucket", "left_semi")
+        # In turn the texts closest to others, often what those are copies of, and the ones without links.
+        by_turn = Window.partitionBy("bucket").orderBy(
+            F.desc_nulls_last("closeness") if turn % 2 else F.asc_nulls_first("closeness"),
+            F.xxhash64("doc_id", F.lit(turn)),
+            "doc_id",
         )
-        lead = lead.where("low < high").select("bucket", "lead.doc_id", "lead.component")
-        lead = stored(lead.toDF("bucket", "b", "other"), "leaders")
-        pairs = named.join(lead, "bucket").where("component <> other").select(F.col("doc_id").alias("a"), "b").distinct()
+        lead = named.withColumn("place", F.row_number().over(by_turn)).where(F.col("place") <= 2**turn)
+        lead = stored(lead.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other")), "leaders")
+        met = named.join(lead, "bucket").where("component <> other")
+        pairs = met.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         if tried is not None:
-            both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            pairs = pairs.join(both, ["a", "b"], "left_anti")
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
+        done = lead.select("bucket", F.col("b").alias("doc_id"))
+        buckets = named.select("bucket", "doc_id").join(done, ["bucket", "doc_id"], "left_anti")
         if pairs.isEmpty():
-            break
+            continue
         new = stored(linked(pairs, docs, weights, similarity), "links")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        if new.isEmpty():
-            continue
-        links = new if links is None else links.unionByName(new)
-        classes = connected_components(links)
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            classes = stored(_classes(links), "classes")
     named = first.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "text_key", F.coalesce("component", "doc_id").alias("class_id")
     )

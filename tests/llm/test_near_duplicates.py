@@ -32,6 +32,13 @@ def test_finds_groups_and_leaves_others_alone(documents):
     assert found == {i: members[0] for members in group.values() for i in members}
 
 
+def test_copies_that_are_alike_only_through_their_original(documents):
+    base = [f"word{i}" for i in range(300)]
+    copies = [" ".join(f"edit{k}" if i % 50 == k else w for i, w in enumerate(base)) for k in range(5, 45)]
+    rows = nd.near_duplicates(documents([*copies, " ".join(base)])).collect()
+    assert {r["class_id"] for r in rows} == {0} and len(rows) == 41
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two."), (7, "two one"), (None, "one two"), (8, "a " * 100_000), (9, "a " * 100_001)]
     docs = documents(rows)
