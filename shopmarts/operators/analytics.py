@@ -311,3 +311,34 @@ def product_profit(stg_order_items: DataFrame, dim_products: DataFrame, fct_orde
         income.alias("revenue"),
         (income - spent).cast(MONEY).alias("profit"),
     )
+
+
+def products_bought_together(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every pair of products that share a basket, and how much more often than by chance.
+
+    A basket is a valid order with lines; it holds each of its products once.
+    ``lift`` above 1 means that the two are bought together more often than
+    their own popularity explains.
+    """
+    valid = orders.where("is_valid_sale").select("order_id")
+    baskets = order_items.join(valid, "order_id", "left_semi").select("order_id", "product_id").distinct()
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    pairs = (
+        baskets.toDF("order_id", "product_a")
+        .join(baskets.toDF("order_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets_together"))
+    )
+    n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return (
+        pairs.join(held.toDF("product_a", "baskets_a"), "product_a")
+        .join(held.toDF("product_b", "baskets_b"), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "baskets_together",
+            (F.col("baskets_together").cast("double") * n_baskets / by_chance).alias("lift"),
+        )
+    )

@@ -235,6 +235,11 @@ def product_profit(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_profit(s["stg_order_items"], s["dim_products"], s["fct_orders"])
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.products_bought_together(s["stg_order_items"], s["fct_orders"])
+
+
 def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     return analytics.conversion_by_segment(s["stg_events"], s["dim_customers"])

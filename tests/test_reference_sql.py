@@ -71,6 +71,7 @@ BATCH = [
     "repeat_purchase_rate",
     "product_profit",
     "conversion_by_segment",
+    "products_bought_together",
 ]
 
 STREAMS = {
