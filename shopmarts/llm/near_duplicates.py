@@ -7,13 +7,13 @@ probability equal to their weighted Jaccard similarity; texts that share all
 samples of a band meet in a bucket. There each is compared exactly with one
 leader, not with every other, so a group of very many copies costs about as
 many comparisons as it has members. Texts that stay apart get more leaders,
-twice as many each time, until every two texts of a bucket were compared or
-are joined by a chain of links.
+twice as many each time. That settles every bucket of up to 16 texts not yet
+linked. In larger ones the work stays proportional to their size, and a link can
+be missed if neither text leads and no chain of other links joins the two.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -29,6 +29,8 @@ WORDS = 5
 SIMILARITY = 0.8
 # 9 bands of 3 samples: at similarity 0.8 a pair meets in some band with probability 0.998.
 BANDS, ROWS = 9, 3
+# Leaders per bucket: 1, 2, 4 and 8.
+ROUNDS = 4
 # Document frequencies are counted in this many hashed classes of word runs.
 CLASSES = 1 << 16
 # A run found in one document weighs up to about a tenth more than one found in
@@ -183,7 +185,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     buckets = stored(first.select("doc_id", F.explode("bands").alias("bucket")), "buckets")
     links = tried = None
     classes = spark.createDataFrame([], "node bigint, component bigint, closeness double")
-    for turn in itertools.count():
+    for turn in range(ROUNDS):
         named = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
             "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "closeness"
         )
