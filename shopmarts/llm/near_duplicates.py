@@ -7,14 +7,18 @@ probability equal to their weighted Jaccard similarity; texts that share all
 samples of a band meet in a bucket. There each is compared exactly with one
 leader, not with every other, so a group of very many copies costs about as
 many comparisons as it has members. Texts that stay apart get more leaders,
-twice as many each time. That settles every bucket of up to 16 texts not yet
-linked. In larger ones the work stays proportional to their size, and a link can
-be missed if neither text leads and no chain of other links joins the two.
+twice as many each time.
+
+Texts that merely have a long passage in common still fill large buckets. These
+are dealt anew by their rarest runs: two texts that are alike must share one of
+them, and texts that differ in more than a fifth rarely do. There the rounds go
+on until every two texts of a bucket are linked or compared.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import xxhash
@@ -22,15 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.components import connected_components
-from shopmarts.llm.frames import map_batches, map_partition, stored, texts
+from shopmarts.llm.frames import map_batches, map_partition, slices, stored, texts
 from shopmarts.llm.words import hash_words, mix, shingles
 
 WORDS = 5
 SIMILARITY = 0.8
 # 9 bands of 3 samples: at similarity 0.8 a pair meets in some band with probability 0.998.
 BANDS, ROWS = 9, 3
-# Leaders per bucket: 1, 2, 4 and 8.
-ROUNDS = 4
+# Rounds over the buckets of bands, with 1 and 2 leaders each; what they leave goes to buckets of rare runs.
+BAND_ROUNDS = 2
 # Document frequencies are counted in this many hashed classes of word runs.
 CLASSES = 1 << 16
 # A run found in one document weighs up to about a tenth more than one found in
@@ -163,6 +167,41 @@ def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: f
     return map_partition(spread, compare, "a bigint, b bigint, similarity double")
 
 
+def rare_run_buckets(docs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """``bucket``, ``doc_id``, ``rest``, ``whole``: documents at least ``similarity`` alike share a bucket, always.
+
+    Take the runs of a document from the rarest to the commonest. If the first
+    that it shares with another comes so late that the rest weighs less than
+    ``similarity`` of the whole, the two cannot be alike. So only the runs
+    before that point make buckets, and of these only those that others hold.
+    ``rest`` is what the run and all after it weigh, ``whole`` the document.
+    """
+
+    def weigh(batches):
+        for batch in slices(batches, 64):
+            ids, runs, sizes = [], [], []
+            for doc, (_, found, counts) in zip(batch.column("doc_id").to_pylist(), runs_of_texts(texts(batch))):
+                ids.append(np.full(len(found), doc, np.int64))
+                runs.append(found.view(np.int64))
+                sizes.append((counts * weights[_class_of(found)]).astype(np.float64))
+            yield {"doc_id": np.concatenate(ids), "run": np.concatenate(runs), "weight": np.concatenate(sizes)}
+
+    held = stored(map_partition(docs.select("doc_id", "text"), weigh, "doc_id bigint, run bigint, weight double"), "runs")
+    holders = held.groupBy("run").agg(F.count("*").alias("holders"))
+    whole = Window.partitionBy("doc_id")
+    onwards = whole.orderBy(F.desc("holders"), "run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = held.join(holders, "run").select(
+        F.col("run").alias("bucket"),
+        "doc_id",
+        "holders",
+        F.sum("weight").over(onwards).alias("rest"),
+        F.sum("weight").over(whole).alias("whole"),
+    )
+    # A millionth less, for sums that were rounded on the way.
+    enough = F.col("rest") >= F.col("whole") * (similarity * (1 - 1e-6))
+    return placed.where(enough & (F.col("holders") > 1)).drop("holders")
+
+
 def _classes(links: DataFrame) -> DataFrame:
     """``node``, ``component`` and ``closeness``, the sum of its similarities, for every linked document."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "similarity")
@@ -182,12 +221,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = stored(signatures(docs, weights), "signatures")
     first = signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     first = stored(first.select("text_key", "first.*"), "distinct-texts")
-    buckets = stored(first.select("doc_id", F.explode("bands").alias("bucket")), "buckets")
+    buckets = first.select(F.explode("bands").alias("bucket"), "doc_id", F.lit(1.0).alias("rest"), F.lit(1.0).alias("whole"))
+    buckets = stored(buckets, "buckets")
     links = tried = None
     classes = spark.createDataFrame([], "node bigint, component bigint, closeness double")
-    for turn in range(ROUNDS):
+    for turn in count():
         named = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "closeness"
+            *buckets.columns, F.coalesce("component", "doc_id").alias("component"), "closeness"
         )
         named = stored(named, "members")
         parts = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -195,6 +235,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         if mixed.isEmpty():
             break
         named = named.join(mixed, "bucket", "left_semi")
+        if turn == BAND_ROUNDS:
+            left = docs.select("doc_id", "text").join(named.select("doc_id").distinct(), "doc_id", "left_semi")
+            buckets = stored(rare_run_buckets(left, weights, similarity), "rare-run-buckets")
+            continue
         # In turn the texts closest to others, often what those are copies of, and the ones without links.
         by_turn = Window.partitionBy("bucket").orderBy(
             F.desc_nulls_last("closeness") if turn % 2 else F.asc_nulls_first("closeness"),
@@ -202,14 +246,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             "doc_id",
         )
         lead = named.withColumn("place", F.row_number().over(by_turn)).where(F.col("place") <= 2**turn)
-        lead = stored(lead.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other")), "leaders")
-        met = named.join(lead, "bucket").where("component <> other")
+        renamed = {"doc_id": "b", "component": "other", "rest": "b_rest", "whole": "b_whole"}
+        lead = stored(lead.select("bucket", *(F.col(c).alias(n) for c, n in renamed.items())), "leaders")
+        # What two texts share from this run on must be able to reach the similarity.
+        needed = (F.col("whole") + F.col("b_whole")) * (similarity / (1 + similarity) * (1 - 1e-6))
+        apart = F.col("component") != F.col("other")
+        met = named.join(lead, "bucket").where(apart & (F.least("rest", "b_rest") >= needed))
         pairs = met.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         done = lead.select("bucket", F.col("b").alias("doc_id"))
-        buckets = named.select("bucket", "doc_id").join(done, ["bucket", "doc_id"], "left_anti")
+        buckets = named.select(buckets.columns).join(done, ["bucket", "doc_id"], "left_anti")
         if pairs.isEmpty():
             continue
         new = stored(linked(pairs, docs, weights, similarity), "links")

@@ -39,6 +39,42 @@ def test_copies_that_are_alike_only_through_their_original(documents):
     assert {r["class_id"] for r in rows} == {0} and len(rows) == 41
 
 
+def test_pairs_hidden_among_texts_with_a_common_passage(documents):
+    """120 texts share two thirds of their words and so many buckets, but only 20 pairs are alike."""
+    rng = random.Random(8)
+    passage = [f"common{i}" for i in range(200)]
+    rows = [" ".join([*passage, *(f"own{rng.randrange(10**9)}" for _ in range(100))]) for _ in range(100)]
+    rows += [text.replace(" common50 ", f" changed{i} ") for i, text in enumerate(rows[40:60])]
+    found = {r["doc_id"]: r["class_id"] for r in nd.near_duplicates(documents(rows)).collect()}
+    assert found == {i: i for i in range(100)} | {100 + i: 40 + i for i in range(20)}
+
+
+def test_rare_runs_join_every_two_texts_that_are_alike(documents):
+    """Invented texts with known neighbours at all similarities, compared in full."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [" ".join(f"x{rng.randrange(9)}" if rng.random() < k / 900 else w for w in base) for k in range(60)]
+    docs = documents(rows)
+    weights = nd.rarity_weights(docs)
+    buckets = nd.rare_run_buckets(docs, weights, 0.8).collect()
+    members = {}
+    for r in buckets:
+        members.setdefault(r["bucket"], {})[r["doc_id"]] = r
+    met = {
+        (a, b)
+        for held in members.values()
+        for a in held
+        for b in held
+        if a < b and min(held[a]["rest"], held[b]["rest"]) >= 0.8 / 1.8 * (held[a]["whole"] + held[b]["whole"]) * 0.999999
+    }
+    weighted = [(runs, counts * weights[nd._class_of(runs)]) for _, runs, counts in nd.runs_of_texts(rows)]
+    alike = {
+        (a, b) for a in range(60) for b in range(a + 1, 60) if nd.weighted_jaccard(weighted[a], weighted[b]) >= 0.8
+    }
+    equal = {(a, b) for a in range(60) for b in range(a + 1, 60) if rows[a] == rows[b]}
+    assert 20 < len(alike - equal) < 1700 and alike <= met
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two."), (7, "two one"), (None, "one two"), (8, "a " * 100_000), (9, "a " * 100_001)]
     docs = documents(rows)
