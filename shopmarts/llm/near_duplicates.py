@@ -186,7 +186,8 @@ def rare_run_buckets(docs: DataFrame, weights: np.ndarray, similarity: float) ->
                 sizes.append((counts * weights[_class_of(found)]).astype(np.float64))
             yield {"doc_id": np.concatenate(ids), "run": np.concatenate(runs), "weight": np.concatenate(sizes)}
 
-    held = stored(map_partition(docs.select("doc_id", "text"), weigh, "doc_id bigint, run bigint, weight double"), "runs")
+    runs = map_partition(docs.select("doc_id", "text"), weigh, "doc_id bigint, run bigint, weight double")
+    held = stored(runs, "runs")
     holders = held.groupBy("run").agg(F.count("*").alias("holders"))
     whole = Window.partitionBy("doc_id")
     onwards = whole.orderBy(F.desc("holders"), "run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -221,7 +222,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = stored(signatures(docs, weights), "signatures")
     first = signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     first = stored(first.select("text_key", "first.*"), "distinct-texts")
-    buckets = first.select(F.explode("bands").alias("bucket"), "doc_id", F.lit(1.0).alias("rest"), F.lit(1.0).alias("whole"))
+    buckets = first.select(
+        F.explode("bands").alias("bucket"), "doc_id", F.lit(1.0).alias("rest"), F.lit(1.0).alias("whole")
+    )
     buckets = stored(buckets, "buckets")
     links = tried = None
     classes = spark.createDataFrame([], "node bigint, component bigint, closeness double")
@@ -245,7 +248,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             F.xxhash64("doc_id", F.lit(turn)),
             "doc_id",
         )
-        lead = named.withColumn("place", F.row_number().over(by_turn)).where(F.col("place") <= 2**turn)
+        # Few pairs of a rare run can be alike at all, so there many leaders cost little and save rounds.
+        leaders = 2**turn if turn < BAND_ROUNDS else 4**turn
+        lead = named.withColumn("place", F.row_number().over(by_turn)).where(F.col("place") <= leaders)
         renamed = {"doc_id": "b", "component": "other", "rest": "b_rest", "whole": "b_whole"}
         lead = stored(lead.select("bucket", *(F.col(c).alias(n) for c, n in renamed.items())), "leaders")
         # What two texts share from this run on must be able to reach the similarity.

@@ -65,7 +65,8 @@ def test_rare_runs_join_every_two_texts_that_are_alike(documents):
         for held in members.values()
         for a in held
         for b in held
-        if a < b and min(held[a]["rest"], held[b]["rest"]) >= 0.8 / 1.8 * (held[a]["whole"] + held[b]["whole"]) * 0.999999
+        if a < b
+        and min(held[a]["rest"], held[b]["rest"]) >= 0.8 / 1.8 * (held[a]["whole"] + held[b]["whole"]) * 0.999999
     }
     weighted = [(runs, counts * weights[nd._class_of(runs)]) for _, runs, counts in nd.runs_of_texts(rows)]
     alike = {
