@@ -298,3 +298,44 @@ def standard_contract(
 
 def checks_of_kind(checks: Sequence[Check], kind: str) -> list[Check]:
     return [c for c in checks if c.kind == kind]
+
+
+# The key that names a row of each table with row-level checks, by table name without layer.
+ROW_KEYS = {
+    "dim_customers": "customer_id",
+    "dim_products": "product_id",
+    "fct_orders": "order_id",
+    "stg_order_items": "order_item_id",
+}
+
+
+def failing_rows(checks: Sequence[Check], tables: TableSource, row_keys: Mapping[str, str] = ROW_KEYS) -> DataFrame:
+    """The rows behind failed checks: ``name``, ``row_id``, ``value`` and how many ``failing_rows`` share them.
+
+    Covers unique, not-null, accepted-values and relationships checks on the
+    tables of ``row_keys``; a unique check must be on that key. Per check,
+    ``failing_rows`` adds up to its count in the report of ``run_checks``.
+    """
+    frames = []
+    for check in checks:
+        key = row_keys.get(check.table.split(".")[-1])
+        if key is None or check.kind not in ("unique", "not_null", "accepted_values", "relationships"):
+            continue
+        value = F.col(check.column)
+        rows = _resolve(tables, check.table).select(F.col(key).cast("bigint").alias("row_id"), value.alias("value"))
+        if isinstance(check, NotNull):
+            rows = rows.where(F.col("value").isNull())
+        elif isinstance(check, AcceptedValues):
+            rows = rows.where(~F.col("value").isin(*check.allowed))
+        counts = rows.groupBy("row_id", "value").agg(F.count(F.lit(1)).alias("failing_rows"))
+        if isinstance(check, Unique):
+            counts = counts.withColumn("failing_rows", F.col("failing_rows") - 1).where("failing_rows > 0")
+        elif isinstance(check, Relationships):
+            parent = _resolve(tables, check.parent).select(F.col(check.parent_column).alias("value"))
+            counts = counts.where(F.col("value").isNotNull()).join(parent, "value", "left_anti")
+        frames.append(
+            counts.select(F.lit(check.name).alias("name"), "row_id", F.col("value").cast("string"), "failing_rows")
+        )
+    if not frames:
+        raise ValueError("failing_rows needs at least one row-level check")
+    return functools.reduce(DataFrame.unionByName, frames)

@@ -162,6 +162,12 @@ def quality_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdict(quality_contract_run(spark, folder))
 
 
+def quality_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema from ``folder``, then list the rows behind every failed row-level check."""
+    checks = quality.standard_contract(SHOP_INSTANT, MAX_AGE_DAYS)
+    return quality.failing_rows(checks, jobs.published_tables(_published(spark, folder)))
+
+
 # ---- reconciliation --------------------------------------------------------
 
 

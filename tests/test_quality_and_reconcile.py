@@ -39,6 +39,30 @@ def test_each_check_kind_counts_failing_rows(spark):
     assert (verdict.n_passed, verdict.n_failed, verdict.passed) == (1, 7, False)
 
 
+def test_failing_rows_add_up_to_the_report(spark):
+    fct = spark.createDataFrame(
+        [(1, 10, "completed"), (1, 10, "completed"), (2, None, "bogus"), (None, 11, None), (None, 11, "bogus")],
+        "order_id bigint, customer_id bigint, status string",
+    )
+    tables = {"fct": fct, "dim": spark.createDataFrame([(10,)], "customer_id bigint")}
+    checks = [
+        quality.Unique("fct", "order_id"),
+        quality.NotNull("fct", "customer_id"),
+        quality.AcceptedValues("fct", "status", ("completed",)),
+        quality.Relationships("fct", "customer_id", "dim", "customer_id"),
+    ]
+    unique, missing, status, parent = (c.name for c in checks)
+    found = {tuple(r) for r in quality.failing_rows(checks, tables, {"fct": "order_id"}).collect()}
+    assert found == {
+        (unique, 1, "1", 1), (unique, None, None, 1), (missing, 2, None, 1),
+        (status, 2, "bogus", 1), (status, None, "bogus", 1), (parent, None, "11", 2),
+    }
+    totals = {}
+    for name, _, _, n in found:
+        totals[name] = totals.get(name, 0) + n
+    assert totals == _report(spark, checks, tables)
+
+
 def test_unique_counts_null_keys_as_one_value(spark):
     df = spark.createDataFrame([(None,), (None,), (None,), (1,)], "k bigint")
     assert _report(spark, [quality.Unique("t", "k")], {"t": df}) == {"unique: t.k": 2}
