@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from shopmarts.llm.frames import map_batches
 
+# The head is not cut out as a whole: its closing tag may be left out. Besides these elements it has only tags.
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
 )
-# For metadata the head stays: it holds the title.
+# For metadata the title stays.
 HIDDEN_BODY = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
 )

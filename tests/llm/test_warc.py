@@ -32,6 +32,12 @@ def test_text_and_fields():
     ]
 
 
+def test_head_without_closing_tag():
+    head = "<html><head><title>T</title><meta name=a><script>'<p>no'</script>"
+    for body in ("<body><p>All of the text", "<p>All of the text", "</head><body>All of the text"):
+        assert warc.visible_text(head + body) == "All of the text"
+
+
 def test_records_survive_the_file(spark, tmp_path):
     pages = [(1, "http://a.example/y", PAGE), (2, None, None), (2, None, None), (3, "http://b.example", "\r\n\r\n" + "x" * 300_000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
