@@ -20,6 +20,7 @@ from shopmarts.llm import (
     passages,
     quality,
     secret_scan,
+    source_mix,
     token_counts,
     vector_search,
     warc,
@@ -133,3 +134,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth vector its five best others by inner product of whole-number components."""
     vectors = vector_search.scaled_vectors(table(spark, folder, "embeddings"))
     return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those of its source, the source's target, and the words that the mix takes of it."""
+    mix = source_mix.mix_sources(table(spark, folder, "documents"))
+    per_row = mix.groupBy("row_id", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return per_row.drop("row_id")
