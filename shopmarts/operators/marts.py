@@ -64,8 +64,12 @@ def fct_orders(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     Net revenue is the gross revenue of a valid sale and 0.00 otherwise,
     also when the flag is NULL.
     """
-    rollup = order_line_rollup(stg_order_items)
-    joined = stg_orders.join(rollup, "order_id", "left")
+    return order_facts(stg_orders, order_line_rollup(stg_order_items))
+
+
+def order_facts(headers: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The order fact from order headers and the line totals of :func:`order_line_rollup`."""
+    joined = headers.join(rollup, "order_id", "left")
     gross = F.coalesce(F.col("gross_revenue").cast(MONEY), _zero_money())
     return joined.select(
         *ORDER_COLUMNS,
