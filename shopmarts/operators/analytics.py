@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.functions.money import MONEY
@@ -189,33 +189,40 @@ def revenue_consistency(
     )
 
 
+def session_steps(stg_events: DataFrame) -> DataFrame:
+    """Per session its first time and, as 0 or 1, whether it had a view, an add to cart and a purchase."""
+    t = F.col("event_type")
+    return stg_events.groupBy("session_id").agg(
+        F.min("event_ts").alias("started"),
+        F.max((t == "view").cast("int")).alias("viewed"),
+        F.max((t == "add_to_cart").cast("int")).alias("carted"),
+        F.max((t == "purchase").cast("int")).alias("purchased"),
+    )
+
+
+def funnel_of_sessions(sessions: DataFrame) -> DataFrame:
+    """The daily funnel over what :func:`session_steps` returns."""
+
+    def reached(step: str) -> Column:
+        return F.coalesce(F.sum(step), F.lit(0)).cast("bigint")
+
+    per_day = sessions.groupBy(F.col("started").cast("date").alias("session_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        reached("viewed").alias("with_view"),
+        reached("carted").alias("with_cart"),
+        reached("purchased").alias("with_purchase"),
+    )
+    rate = (F.col("with_purchase") / F.col("sessions")).cast("double")
+    return per_day.withColumn("purchase_rate", rate).orderBy(F.asc_nulls_last("session_date"))
+
+
 def funnel_by_day(stg_events: DataFrame) -> DataFrame:
     """Daily shopping funnel: sessions started per day and how far they got.
 
     A session is every event with one session id. Its date is the date of its
     earliest event. Steps need not happen in order.
     """
-    t = F.col("event_type")
-    sessions = stg_events.groupBy("session_id").agg(
-        F.min("event_ts").alias("_start"),
-        F.max((t == "view").cast("int")).alias("_view"),
-        F.max((t == "add_to_cart").cast("int")).alias("_cart"),
-        F.max((t == "purchase").cast("int")).alias("_purchase"),
-    )
-    per_day = sessions.groupBy(F.col("_start").cast("date").alias("session_date")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.coalesce(F.sum("_view"), F.lit(0)).cast("bigint").alias("with_view"),
-        F.coalesce(F.sum("_cart"), F.lit(0)).cast("bigint").alias("with_cart"),
-        F.coalesce(F.sum("_purchase"), F.lit(0)).cast("bigint").alias("with_purchase"),
-    )
-    return per_day.select(
-        "session_date",
-        F.col("sessions").cast("bigint").alias("sessions"),
-        "with_view",
-        "with_cart",
-        "with_purchase",
-        (F.col("with_purchase") / F.col("sessions")).cast("double").alias("purchase_rate"),
-    ).orderBy(F.asc_nulls_last("session_date"))
+    return funnel_of_sessions(session_steps(stg_events))
 
 
 def conversion_by_segment(stg_events: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """A keyed log: the sink and the reader behind every streaming mart.
 
 A stateful aggregation in update mode emits, per micro-batch, the current
-value of every key that changed. :func:`keyed_log_sink` writes those rows to
-``<root>/_batch=<id>``, replacing that folder, so a batch that Spark replays
-after a failure rewrites the same rows instead of adding them twice.
-:func:`latest` reads the newest row of every key: a group-by on the key, so
-it spreads over all partitions and never gathers a key's history in one place
-beyond its own versions.
+value of every key that changed. :func:`keyed_log_sink` stores those rows as a
+batch under the micro-batch's id, so a batch that Spark replays after a failure
+replaces itself instead of counting twice. After every few batches the log is
+merged to the newest row of each key, so it grows with the keys and not with
+the batches. :func:`latest` reads the newest row of every key: a group-by on
+the key, so it spreads over all partitions and never gathers a key's history in
+one place beyond its own versions.
 """
 
 from __future__ import annotations
@@ -15,17 +16,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-BATCH_COLUMN = "_batch"
+from shopmarts.sources.batch_table import BATCH_COLUMN, BatchTable
 
+MERGE_EVERY = 20
 
-def keyed_log_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch under its own id."""
-    base = root.rstrip("/")
+
+def keyed_log_sink(root: str, keys: Sequence[str], ddl: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that logs each batch and merges the log now and then.
+
+    Batches that were merged are removed an hour later, when no reader of the older log is left.
+    """
+    tables: list[BatchTable] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{BATCH_COLUMN}={batch_id}")
+        if not tables:
+            tables.append(BatchTable(batch.sparkSession, root, ddl))
+        log = tables[0]
+        log.append(batch, batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            log.merge(lambda rows: _newest(rows, keys))
+            log.remove_merged()
 
     return write
 
@@ -36,33 +47,11 @@ def latest(spark: SparkSession, root: str, keys: Sequence[str], ddl: str) -> Dat
     ``ddl`` is the schema of the logged rows. NULL is a key value like any
     other, as in the aggregation that fed the log.
     """
-    schema = StructType.fromDDL(ddl)
-    fields = [f for f in schema.fieldNames() if f not in keys]
-    batches = _complete_batches(spark, root)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(f"{_ddl(schema)}, {BATCH_COLUMN} bigint").option("basePath", root)
-    log = reader.parquet(*batches)
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*fields), F.col(BATCH_COLUMN)).alias("_row")
-    )
-    return newest.select(*keys, *[F.col(f"_row.{f}").alias(f) for f in fields])
+    log = BatchTable(spark, root, ddl)
+    return _newest(log.read(), keys).select(*log.schema.fieldNames())
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def _complete_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the batches whose write has ended, which Spark marks with ``_SUCCESS``."""
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hp):
-        return []
-    folders = [st.getPath() for st in fs.listStatus(hp)]
-    return [
-        f.toString()
-        for f in folders
-        if f.getName().startswith(f"{BATCH_COLUMN}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))
-    ]
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fields = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*fields), F.col(BATCH_COLUMN)).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{f}").alias(f) for f in fields])

@@ -1,4 +1,4 @@
-"""The four streams: land events, hourly event counts, daily revenue, paid totals.
+"""The streams: land events, hourly event counts, daily revenue, paid totals, the daily funnel.
 
 Each ``start_*`` function takes streaming DataFrames of raw feed rows, a
 folder for its output and a checkpoint folder, and starts the query. Each
@@ -21,16 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopmarts.functions.clock import hour_start
 from shopmarts.functions.money import MONEY
-from shopmarts.operators import marts, reconcile, staging
+from shopmarts.operators import analytics, marts, reconcile, staging
 from shopmarts.streaming.keyed_log import keyed_log_sink, latest
 
 
 def _start(
-    df: DataFrame, log_root: str, checkpoint: str, name: str, available_now: bool
+    df: DataFrame, log_root: str, checkpoint: str, name: str, available_now: bool, keys: list[str], ddl: str
 ) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("update")
-        .foreachBatch(keyed_log_sink(log_root))
+        .foreachBatch(keyed_log_sink(log_root, keys, ddl))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
@@ -69,6 +69,7 @@ def current_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- hourly event counts ----------------------------------------------------
 
+_HOURLY_KEY = ["window_start", "event_type", "session_id"]
 _HOURLY_STATE = (
     "window_start timestamp_ntz, event_type string, session_id string, events bigint"
 )
@@ -89,12 +90,12 @@ def start_event_counts_hourly(
         "event_type",
         "session_id",
     ).agg(F.count(F.lit(1)).alias("events"))
-    return _start(per_session, log_root, checkpoint, "event_counts_hourly", available_now)
+    return _start(per_session, log_root, checkpoint, "event_counts_hourly", available_now, _HOURLY_KEY, _HOURLY_STATE)
 
 
 def current_event_counts_hourly(spark: SparkSession, log_root: str) -> DataFrame:
     """Events and distinct sessions per hour and event type, from the stream's log."""
-    per_session = latest(spark, log_root, ["window_start", "event_type", "session_id"], _HOURLY_STATE)
+    per_session = latest(spark, log_root, _HOURLY_KEY, _HOURLY_STATE)
     return per_session.groupBy("window_start", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count("session_id").cast("bigint").alias("sessions"),
@@ -141,7 +142,7 @@ def start_daily_revenue(
     entries = headers.unionByName(lines).groupBy(*_ORDER_KEY).agg(
         F.count(F.lit(1)).alias("copies"), F.sum("line_revenue").alias("gross_revenue")
     )
-    return _start(entries, log_root, checkpoint, "daily_revenue", available_now)
+    return _start(entries, log_root, checkpoint, "daily_revenue", available_now, _ORDER_KEY, _ORDER_STATE)
 
 
 def current_daily_revenue(spark: SparkSession, log_root: str) -> DataFrame:
@@ -185,10 +186,33 @@ def start_paid_by_order(
         "payment_id",
         *[F.col(f"_first.{c}").alias(c) for c in ("order_id", "amount_paid", "status", "export_line")],
     )
-    return _start(flat, log_root, checkpoint, "paid_by_order", available_now)
+    return _start(flat, log_root, checkpoint, "paid_by_order", available_now, ["payment_id"], _PAYMENT_STATE)
 
 
 def current_paid_by_order(spark: SparkSession, log_root: str) -> DataFrame:
     """Paid totals per order over the first row of every payment id seen so far."""
     first_rows = latest(spark, log_root, ["payment_id"], _PAYMENT_STATE)
     return reconcile.recon_paid_by_order(first_rows)
+
+
+# ---- daily funnel -----------------------------------------------------------
+
+_SESSION_STATE = "session_id string, started timestamp_ntz, viewed int, carted int, purchased int"
+
+
+def start_funnel_by_day(
+    raw_events: DataFrame, log_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the start of every session and the steps it reached as events arrive.
+
+    A late event can add a step, or become the first of its session and so move
+    the session to an earlier date. The log then holds the session's new state, and
+    the date it left no longer counts it.
+    """
+    sessions = analytics.session_steps(staging.stg_events(raw_events))
+    return _start(sessions, log_root, checkpoint, "funnel_by_day", available_now, ["session_id"], _SESSION_STATE)
+
+
+def current_funnel_by_day(spark: SparkSession, log_root: str) -> DataFrame:
+    """The daily funnel over the sessions that the stream has seen."""
+    return analytics.funnel_of_sessions(latest(spark, log_root, ["session_id"], _SESSION_STATE))

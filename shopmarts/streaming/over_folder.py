@@ -57,3 +57,9 @@ def stream_paid_by_order(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = stream_run_paths(spark, "paid_by_order")
     sm.start_paid_by_order(read_feed_stream(spark, folder, "payment_export"), out, checkpoint).awaitTermination()
     return sm.current_paid_by_order(spark, out)
+
+
+def stream_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = stream_run_paths(spark, "funnel_by_day")
+    sm.start_funnel_by_day(read_feed_stream(spark, folder, "raw_events"), out, checkpoint).awaitTermination()
+    return sm.current_funnel_by_day(spark, out)
