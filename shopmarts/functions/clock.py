@@ -17,6 +17,13 @@ def hour_start(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
+def microseconds(ts: Column | str) -> Column:
+    """Microseconds from 1970 to the zone-less time, counting every day as 24 hours."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    seconds = (F.unix_date(t.cast("date")).cast("bigint") * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def _strict(name: str, pattern: str, kind: str) -> Column:
     text = F.col(name).cast("string")
     unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)).cast(kind)

@@ -349,3 +349,18 @@ def products_bought_together(order_items: DataFrame, orders: DataFrame) -> DataF
             (F.col("baskets_together").cast("double") * n_baskets / by_chance).alias("lift"),
         )
     )
+
+
+def revenue_by_country(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Net revenue of valid sales per month of the order date and country of the customer.
+
+    Unknown customers and those without a country share the NULL country. Orders are
+    summed per customer and month before they meet the dimension.
+    """
+    per_customer = (
+        fct_orders.where("is_valid_sale")
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("net_revenue").alias("revenue"))
+    )
+    joined = per_customer.join(dim_customers.select("customer_id", "country"), "customer_id", "left")
+    return joined.groupBy("month", "country").agg(F.sum("revenue").cast(MONEY).alias("net_revenue"))

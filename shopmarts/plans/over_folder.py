@@ -14,12 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.operators import analytics, quality
+from shopmarts.operators import analytics, quality, sessions
 from shopmarts.operators import reconcile as rc
 from shopmarts.operators.noise import inject_duplicates as _inject_duplicates
 from shopmarts.operators.noise import inject_text_noise as _inject_text_noise
 from shopmarts.operators.star import build_star
-from shopmarts.plans import jobs
+from shopmarts.plans import jobs, late_delivery
 from shopmarts.plans.reconciliation import reconcile_exports as _reconcile_exports
 from shopmarts.sources.csv import read_csv_feed, write_csv
 from shopmarts.sources.feeds import RAW_SCHEMAS, load_feeds, read_parquet_feed
@@ -251,6 +251,24 @@ def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.conversion_by_segment(s["stg_events"], s["dim_customers"])
 
 
+def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return analytics.revenue_by_country(s["fct_orders"], s["dim_customers"])
+
+
+def order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return sessions.order_sessions(s["stg_orders"], s["stg_events"])
+
+
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.ordered_funnel(star(spark, folder)["stg_events"])
+
+
+def peak_sessions_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.peak_sessions_hourly(star(spark, folder)["stg_events"])
+
+
 def _output_dir(spark: SparkSession, folder: str, job: str) -> str:
     """A folder for a job's outputs under the warehouse, one per input folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
@@ -306,3 +324,8 @@ def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
 def elt_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run over ``folder``: land, refresh, check; the report with the verdict."""
     return jobs.run_elt(load_feeds(spark, folder), Warehouse(spark), SHOP_INSTANT, MAX_AGE_DAYS).report
+
+
+def publish_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order fact and the clickstream of ``folder``, each divided by date; rows per table and date."""
+    return late_delivery.publish_by_date(load_feeds(spark, folder), Warehouse(spark))

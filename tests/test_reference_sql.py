@@ -18,6 +18,7 @@ ORDERED = {
     "top_customers": 3,
     "revenue_by_channel": 2,
     "funnel_by_day": 1,
+    "ordered_funnel": 1,
     "quality_contract_run": 1,
     "check_unique": 1,
     "check_not_null": 1,
@@ -72,6 +73,10 @@ BATCH = [
     "product_profit",
     "conversion_by_segment",
     "products_bought_together",
+    "revenue_by_country",
+    "order_sessions",
+    "ordered_funnel",
+    "peak_sessions_hourly",
 ]
 
 STREAMS = {
@@ -79,6 +84,7 @@ STREAMS = {
     "stream_event_counts_hourly": "event_counts_hourly",
     "stream_daily_revenue": "daily_revenue",
     "stream_paid_by_order": "recon_paid_by_order",
+    "stream_funnel_by_day": "funnel_by_day",
 }
 
 FOLDERS = ["sf0.01", "odd"]
