@@ -24,6 +24,26 @@ def microseconds(ts: Column | str) -> Column:
     return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
+# ``yyyy-MM-dd``; and with a time, ``T`` or a space between, and up to six digits of a second.
+DATE = r"^\d{4}-\d{2}-\d{2}\z"
+TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+
+def _readable(name: str, pattern: str, kind: str) -> Column:
+    text = F.col(name).cast("string")
+    return text.isNull() | (text.rlike(pattern) & text.try_cast(kind).isNotNull())
+
+
+def is_date(name: str) -> Column:
+    """Whether :func:`strict_date` can read the value; NULL counts as readable."""
+    return _readable(name, DATE, "date")
+
+
+def is_timestamp(name: str) -> Column:
+    """Whether :func:`strict_timestamp` can read the value; NULL counts as readable."""
+    return _readable(name, TIMESTAMP, "timestamp_ntz")
+
+
 def _strict(name: str, pattern: str, kind: str) -> Column:
     text = F.col(name).cast("string")
     unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)).cast(kind)
@@ -32,7 +52,7 @@ def _strict(name: str, pattern: str, kind: str) -> Column:
 
 def strict_date(name: str) -> Column:
     """``yyyy-MM-dd`` text as a date; any other text fails the job, also a partial date."""
-    return _strict(name, r"^\d{4}-\d{2}-\d{2}\z", "date")
+    return _strict(name, DATE, "date")
 
 
 def strict_timestamp(name: str) -> Column:
@@ -40,4 +60,4 @@ def strict_timestamp(name: str) -> Column:
 
     ``T`` may stand between date and time, and up to six digits of a second may follow.
     """
-    return _strict(name, r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z", "timestamp_ntz")
+    return _strict(name, TIMESTAMP, "timestamp_ntz")

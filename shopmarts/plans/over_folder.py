@@ -14,12 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.operators import analytics, quality, sessions
+from shopmarts.operators import analytics, quality, sessions, summaries
 from shopmarts.operators import reconcile as rc
 from shopmarts.operators.noise import inject_duplicates as _inject_duplicates
 from shopmarts.operators.noise import inject_text_noise as _inject_text_noise
 from shopmarts.operators.star import build_star
-from shopmarts.plans import jobs, late_delivery
+from shopmarts.plans import document_totals, jobs, late_delivery
 from shopmarts.plans.reconciliation import reconcile_exports as _reconcile_exports
 from shopmarts.sources.csv import read_csv_feed, write_csv
 from shopmarts.sources.feeds import RAW_SCHEMAS, load_feeds, read_parquet_feed
@@ -329,3 +329,17 @@ def elt_run(spark: SparkSession, folder: str) -> DataFrame:
 def publish_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order fact and the clickstream of ``folder``, each divided by date; rows per table and date."""
     return late_delivery.publish_by_date(load_feeds(spark, folder), Warehouse(spark))
+
+
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one summary of buyers per date of ``folder``, and answer from the summaries alone."""
+    warehouse = Warehouse(spark)
+    warehouse.materialize(summaries.daily_buyers(star(spark, folder)["stg_orders"]), "marts", "daily_buyers")
+    return summaries.active_buyers(warehouse.table("marts", "daily_buyers"))
+
+
+def token_totals_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the token totals of the first delivery of texts, then apply the second."""
+    warehouse = Warehouse(spark)
+    document_totals.publish_token_totals(warehouse, read_parquet_feed(spark, folder, "raw_documents"))
+    return document_totals.restate_token_totals(warehouse, read_parquet_feed(spark, folder, "document_changes"))
