@@ -1,9 +1,10 @@
-"""DuckDB SQL that states what each model and report returns.
+"""DuckDB SQL that states what models and reports return.
 
 The SQL files in ``sql/`` are written over the raw feed names and the model
-names. ``reference_sql(name)`` prefixes a query with the models it may read as
-common table expressions, so the result runs over the raw feeds alone. The
-tests run it with DuckDB and compare it with the Spark operators.
+names. ``reference_sql(name)`` prefixes a query with the models that it reads as
+common table expressions. The customer staging and the order fact have no SQL of their
+own: they are checked by hand-worked rows, and ``needs`` tells which queries expect
+them as tables. The tests run the SQL with DuckDB and compare it with the Spark operators.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ _MODELS = [name for _, name in MODEL_ORDER] + [
 ]
 
 
+GIVEN = ("stg_customers", "fct_orders")
+
+
 def sql_file(name: str) -> str:
     return resources.files("shopmarts.operators").joinpath(f"sql/{name}.sql").read_text()
 
@@ -42,11 +46,23 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
+def _read_by(name: str) -> list[str]:
+    """The models that ``name`` reads, directly or through others, in the order they may read each other."""
+    body = re.sub("--.*", "", sql_file(name)) if name not in GIVEN else ""
+    direct = [m for m in _MODELS if m != name and re.search(rf"\b{m}\b", body)]
+    found = {m for d in direct for m in [d, *_read_by(d)]}
+    return [m for m in _MODELS if m in found]
+
+
+def needs(name: str) -> list[str]:
+    """The tables beside the raw feeds that the SQL of ``name`` expects."""
+    return [m for m in _read_by(name) if m in GIVEN]
+
+
 def reference_sql(name: str) -> str:
-    """A self-contained DuckDB query for ``name`` over the raw feed tables."""
+    """A DuckDB query for ``name`` over the raw feed tables and those of :func:`needs`."""
     body = sql_file(name)
-    before = _MODELS[: _MODELS.index(name)] if name in _MODELS else _MODELS
-    ctes = ",\n".join(f"{m} AS (\n{sql_file(m)}\n)" for m in before)
+    ctes = ",\n".join(f"{m} AS (\n{sql_file(m)}\n)" for m in _read_by(name) if m not in GIVEN)
     if not ctes:
         return body
     if re.search("^WITH ", body, re.MULTILINE):

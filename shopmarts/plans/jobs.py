@@ -74,6 +74,7 @@ def land_csv_feeds(
     paths: Mapping[str, str | list[str]],
     warehouse: Warehouse,
     layer: str = "raw",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Land feeds delivered as CSV files with a header as raw-layer tables.
 
@@ -81,9 +82,10 @@ def land_csv_feeds(
     folder. Columns are read by header name and cast strictly to the feed's
     raw schema; text is kept exactly, padding included, and an empty field
     becomes NULL. A header that lacks a column of the schema raises
-    ``ValueError`` before anything is written.
+    ``ValueError`` before anything is written. Each file is read by one task, since values may hold line
+    breaks; where none do, ``multi_line=False`` lets many tasks share a large file.
     """
-    frames = {name: read_csv_feed(spark, p, RAW_SCHEMAS[name], multi_line=True) for name, p in paths.items()}
+    frames = {name: read_csv_feed(spark, p, RAW_SCHEMAS[name], multi_line=multi_line) for name, p in paths.items()}
     return land_raw_feeds(frames, warehouse, layer)
 
 

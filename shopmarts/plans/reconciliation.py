@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators import reconcile as rc
-from shopmarts.sources.csv import read_csv_feed, read_csv_text, write_csv
+from shopmarts.sources.csv import read_csv_feed, read_csv_text, replace_csv
 from shopmarts.sources.file_order import read_csv_in_file_order
 
 
@@ -24,7 +24,7 @@ def reconcile_exports(
     """Reconcile the exports and write report, exceptions and summary under ``output_dir``.
 
     Outputs are CSV folders ``reconciliation``, ``exceptions`` and ``summary``,
-    each replacing its earlier version. Returns the summary row.
+    each replacing its earlier version once it is complete. Returns the summary row.
     """
     verdicts = rc.recon_validate(orders, payments).collect()
     rejected = [v for v in verdicts if not v["accepted"]]
@@ -53,7 +53,7 @@ def reconcile_exports(
     ]
     # The outputs read only the checkpoint and the one summary row, so they are written side by side.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        for done in [pool.submit(write_csv, df, path, single_file=single) for df, path, single in outputs]:
+        for done in [pool.submit(replace_csv, df, path, single_file=single) for df, path, single in outputs]:
             done.result()
     return summary
 
@@ -64,13 +64,16 @@ REPORT_SCHEMA = (
 )
 
 
-def reconcile_csv_files(spark: SparkSession, orders_path: str, payments_path: str, output_dir: str) -> DataFrame:
+def reconcile_csv_files(
+    spark: SparkSession, orders_path: str, payments_path: str, output_dir: str, multi_line: bool = True
+) -> DataFrame:
     """Reconcile two exports delivered as CSV files or folders; return the written report.
 
     Payments count in file order: the first row of a payment id wins. Outputs
-    and rejections are those of :func:`reconcile_exports`.
+    and rejections are those of :func:`reconcile_exports`. Each file is read by one task, since values may hold line
+    breaks; where none do, ``multi_line=False`` lets many tasks share a large file.
     """
-    orders = read_csv_text(spark, orders_path, multi_line=True)
-    payments = read_csv_in_file_order(spark, [payments_path], line_col="export_line", multi_line=True)
+    orders = read_csv_text(spark, orders_path, multi_line=multi_line)
+    payments = read_csv_in_file_order(spark, [payments_path], line_col="export_line", multi_line=multi_line)
     reconcile_exports(orders, payments, output_dir)
-    return read_csv_feed(spark, f"{output_dir.rstrip('/')}/reconciliation", REPORT_SCHEMA, multi_line=True)
+    return read_csv_feed(spark, f"{output_dir.rstrip('/')}/reconciliation", REPORT_SCHEMA, multi_line=multi_line)

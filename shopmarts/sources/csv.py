@@ -10,10 +10,14 @@ a required column fails the read instead of shifting columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopmarts.sources.files import on_file_system
+
 # Reading gives unquoted empty fields this value, which then counts as NULL.
 _MISSING = "\0missing\0"
 
@@ -41,6 +45,24 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ",", single_file: bool = F
     )
 
 
+def replace_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Replace ``path`` as :func:`write_csv` does, but only once all of ``df`` is written.
+
+    The new files are written beside the old ones and then take their name, so a job that fails
+    meanwhile leaves the earlier output as it was. That is kept under a name of its own,
+    ``<path>.replaced-...``, for the folder's retention rule.
+    """
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    write_csv(df, f"{path}.new-{run}", single_file=single_file)
+    fs, target = on_file_system(df.sparkSession, path)
+    _, new = on_file_system(df.sparkSession, f"{path}.new-{run}")
+    _, old = on_file_system(df.sparkSession, f"{path}.replaced-{run}")
+    if fs.exists(target) and not fs.rename(target, old):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(new, target):
+        raise OSError(f"cannot give the new output the name {path}")
+
+
 def read_csv_text(
     spark: SparkSession, paths: str | list[str], *, sep: str = ",", multi_line: bool = False
 ) -> DataFrame:
