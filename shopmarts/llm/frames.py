@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopmarts.sources.scratch import shared_folder, stored
+
+__all__ = ["map_batches", "map_partition", "shared_folder", "slices", "stored", "texts", "with_columns"]
+
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], ddl: str) -> DataFrame:
     """Apply ``fn`` to every non-empty Arrow batch; it returns the columns of ``ddl``."""
@@ -63,23 +66,3 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """The texts of a batch; NULL reads as the empty text."""
     return [t or "" for t in batch.column(name).to_pylist()]
-
-
-def shared_folder(df: DataFrame) -> str:
-    """The session's checkpoint folder, which all executors share."""
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return root.rstrip("/")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it ran since.
-    The folder is left to the retention rule of the checkpoint folder.
-    """
-    path = f"{shared_folder(df)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,6 @@ on until every two texts of a bucket are linked or compared.
 
 from __future__ import annotations
 
-import math
 from itertools import count
 
 import numpy as np
@@ -25,9 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.llm.components import connected_components
 from shopmarts.llm.frames import map_batches, map_partition, slices, stored, texts
 from shopmarts.llm.words import hash_words, mix, shingles
+from shopmarts.operators.components import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -35,9 +34,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 9, 3
 # Rounds over the buckets of bands, with 1 and 2 leaders each; what they leave goes to buckets of rare runs.
 BAND_ROUNDS = 2
-# Document frequencies are counted in this many hashed classes of word runs.
-CLASSES = 1 << 16
-# A run found in one document weighs up to about a tenth more than one found in
+# Runs are counted by their hash in this many places. So the frequency of a run is known if about one document in
+# 3,000 has it, whatever the size of the corpus; rarer runs count as equally rare.
+PLACES, BLOCK = 1 << 20, 1 << 12
+# A run found in few documents weighs up to about a sixth more than one found in
 # all. More weight would part copies that differ in a few words: what a large
 # group of copies shares is frequent, what sets each apart is rare.
 RARITY = 0.02
@@ -45,11 +45,12 @@ RARITY = 0.02
 GROUPS = 256
 
 _SAMPLES = BANDS * ROWS
+_DRAWS = 1 << 16
 _SALTS = mix(np.arange(1, -(-_SAMPLES // 4) + 1, dtype=np.uint64))
 _RNG = np.random.default_rng(17)
-_R = _RNG.gamma(2, 1, CLASSES).astype(np.float32)
-_LOG_C = np.log(_RNG.gamma(2, 1, CLASSES)).astype(np.float32)
-_BETA = _RNG.random(CLASSES, dtype=np.float32)
+_R = _RNG.gamma(2, 1, _DRAWS).astype(np.float32)
+_LOG_C = np.log(_RNG.gamma(2, 1, _DRAWS)).astype(np.float32)
+_BETA = _RNG.random(_DRAWS, dtype=np.float32)
 
 
 def runs_of_texts(batch: list[str], size: int = WORDS):
@@ -59,29 +60,38 @@ def runs_of_texts(batch: list[str], size: int = WORDS):
         yield words[a:b], *np.unique(shingles(words[a:b], size), return_counts=True)
 
 
-def _class_of(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(48)).astype(np.int64)
+def _place_of(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(44)).astype(np.int64)
 
 
 def rarity_weights(docs: DataFrame) -> np.ndarray:
-    """The weight of each class of word runs, from its document frequency over all of ``docs``."""
+    """The weight of the word runs at each place, from their document frequency over all of ``docs``."""
 
     def count(batches):
-        total, n = np.zeros(CLASSES, np.int64), 0
+        total, n = np.zeros(PLACES, np.int32), 0
         for batch in batches:
             for _, runs, _ in runs_of_texts(texts(batch)):
-                total[np.unique(_class_of(runs))] += 1
+                total[_place_of(runs)] += 1  # once per text, also where two of its runs share a place
                 n += 1
-        held = np.flatnonzero(total)
-        yield {"class": np.append(held, -1), "n": np.append(total[held], n)}
+        blocks = [b.tobytes() for b in total.reshape(-1, BLOCK)]
+        yield {"block": range(-1, len(blocks)), "counts": [np.int64(n).tobytes(), *blocks]}
 
-    rows = map_partition(docs.select("text"), count, "class bigint, n bigint")
-    found = {r["class"]: r["n"] for r in rows.groupBy("class").agg(F.sum("n").alias("n")).collect()}
-    n_docs = found.pop(-1, 0)
-    weights = np.full(CLASSES, 1 + RARITY * math.log(n_docs + 1))
-    for k, n in found.items():
-        weights[k] = 1 + RARITY * math.log((n_docs + 1) / (n + 1))
-    return weights.astype(np.float32)
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                own = np.frombuffer(counts, np.int64 if block < 0 else np.int32)
+                sums[block] = sums.get(block, 0) + own.astype(np.int64)
+        yield {"block": list(sums), "counts": [s.tobytes() for s in sums.values()]}
+
+    ddl = "block int, counts binary"
+    rows = map_partition(map_partition(docs.select("text"), count, ddl).repartition("block"), add, ddl)
+    found = {r["block"]: np.frombuffer(r["counts"], np.int64) for r in rows.collect()}
+    if not found:
+        return np.ones(PLACES, np.float32)
+    n_docs = found.pop(-1)[0]
+    frequency = np.concatenate([found[b] for b in sorted(found)])
+    return (1 + RARITY * np.log((n_docs + 1) / (frequency + 1))).astype(np.float32)
 
 
 def sample(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -119,7 +129,7 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             if len(words) < WORDS:
                 bands.append([])
                 continue
-            drawn = sample(runs, counts * weights[_class_of(runs)]).reshape(BANDS, ROWS)
+            drawn = sample(runs, counts * weights[_place_of(runs)]).reshape(BANDS, ROWS)
             joined = np.arange(1, BANDS + 1, dtype=np.uint64)
             for row in drawn.T:
                 joined = mix(joined) + row
@@ -155,7 +165,7 @@ def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: f
             out = {"a": [], "b": [], "similarity": []}
             marks = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "leader", "role")))
             for (doc, other, role), (_, runs, counts) in zip(marks, runs_of_texts(texts(batch))):
-                weighted = runs, counts * weights[_class_of(runs)]
+                weighted = runs, counts * weights[_place_of(runs)]
                 if role == 0:
                     leader, held = other, weighted
                 elif other == leader and (alike := weighted_jaccard(weighted, held)) >= similarity:
@@ -183,7 +193,7 @@ def rare_run_buckets(docs: DataFrame, weights: np.ndarray, similarity: float) ->
             for doc, (_, found, counts) in zip(batch.column("doc_id").to_pylist(), runs_of_texts(texts(batch))):
                 ids.append(np.full(len(found), doc, np.int64))
                 runs.append(found.view(np.int64))
-                sizes.append((counts * weights[_class_of(found)]).astype(np.float64))
+                sizes.append((counts * weights[_place_of(found)]).astype(np.float64))
             yield {"doc_id": np.concatenate(ids), "run": np.concatenate(runs), "weight": np.concatenate(sizes)}
 
     runs = map_partition(docs.select("doc_id", "text"), weigh, "doc_id bigint, run bigint, weight double")
@@ -203,11 +213,20 @@ def rare_run_buckets(docs: DataFrame, weights: np.ndarray, similarity: float) ->
     return placed.where(enough & (F.col("holders") > 1)).drop("holders")
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    """``node``, ``component`` and ``closeness``, the sum of its similarities, for every linked document."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "similarity")
-    closeness = ends.groupBy("node").agg(F.sum("similarity").alias("closeness"))
-    return connected_components(links).join(closeness, "node")
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after new ``links`` (``a``, ``b``, ``similarity``, and ``x`` and ``y``, their classes so far).
+
+    ``classes`` has ``node``, ``component`` and ``closeness``, the sum of its similarities, for every linked
+    document. Only links between different classes matter, so the search for components
+    runs over few nodes however often two classes are linked.
+    """
+    joined = connected_components(links.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    ends = [F.struct(F.col(n).alias("node"), F.col(c).alias("component")) for n, c in (("a", "x"), ("b", "y"))]
+    new = links.select(F.explode(F.array(*ends)).alias("end"), F.col("similarity").alias("closeness"))
+    new = new.select("end.*", "closeness")
+    nodes = classes.unionByName(new).groupBy("node", "component").agg(F.sum("closeness").alias("closeness"))
+    moved = nodes.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left")
+    return moved.select("node", F.coalesce("joined", "component").alias("component"), "closeness")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -226,7 +245,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         F.explode("bands").alias("bucket"), "doc_id", F.lit(1.0).alias("rest"), F.lit(1.0).alias("whole")
     )
     buckets = stored(buckets, "buckets")
-    links = tried = None
+    tried = None
     classes = spark.createDataFrame([], "node bigint, component bigint, closeness double")
     for turn in count():
         named = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
@@ -257,7 +276,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         needed = (F.col("whole") + F.col("b_whole")) * (similarity / (1 + similarity) * (1 - 1e-6))
         apart = F.col("component") != F.col("other")
         met = named.join(lead, "bucket").where(apart & (F.least("rest", "b_rest") >= needed))
-        pairs = met.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+        first_is_a = F.col("doc_id") > F.col("b")
+        pairs = met.select(
+            F.greatest("doc_id", "b").alias("a"),
+            F.least("doc_id", "b").alias("b"),
+            F.when(first_is_a, F.col("component")).otherwise(F.col("other")).alias("x"),
+            F.when(first_is_a, F.col("other")).otherwise(F.col("component")).alias("y"),
+        ).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -265,11 +290,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         buckets = named.select(buckets.columns).join(done, ["bucket", "doc_id"], "left_anti")
         if pairs.isEmpty():
             continue
-        new = stored(linked(pairs, docs, weights, similarity), "links")
+        new = stored(linked(pairs, docs, weights, similarity).join(pairs, ["a", "b"]), "links")
         tried = pairs if tried is None else tried.unionByName(pairs)
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            classes = stored(_classes(links), "classes")
+            classes = stored(_merged(classes, new), "classes")
     named = first.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "text_key", F.coalesce("component", "doc_id").alias("class_id")
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import os
 import random
+from collections import Counter
 
 import pytest
 
 from shopmarts.llm import near_duplicates as nd
-from shopmarts.llm.components import connected_components
+from shopmarts.operators.components import connected_components
 
 
 def case():
@@ -68,7 +71,7 @@ def test_rare_runs_join_every_two_texts_that_are_alike(documents):
         if a < b
         and min(held[a]["rest"], held[b]["rest"]) >= 0.8 / 1.8 * (held[a]["whole"] + held[b]["whole"]) * 0.999999
     }
-    weighted = [(runs, counts * weights[nd._class_of(runs)]) for _, runs, counts in nd.runs_of_texts(rows)]
+    weighted = [(runs, counts * weights[nd._place_of(runs)]) for _, runs, counts in nd.runs_of_texts(rows)]
     alike = {
         (a, b) for a in range(60) for b in range(a + 1, 60) if nd.weighted_jaccard(weighted[a], weighted[b]) >= 0.8
     }
@@ -76,6 +79,31 @@ def test_rare_runs_join_every_two_texts_that_are_alike(documents):
     assert 20 < len(alike - equal) < 1700 and alike <= met
 
 
+def test_no_link_is_lost_against_all_pairs(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    weights, rows = nd.rarity_weights(docs), docs.select("doc_id", "text").orderBy("doc_id").collect()
+    root, held, holders = {r.doc_id: r.doc_id for r in rows}, {}, {}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for r, (words, runs, counts) in zip(rows, nd.runs_of_texts([r.text or "" for r in rows])):
+        met = Counter(other for run in runs.tolist() for other in holders.setdefault(run, []))
+        held[r.doc_id] = runs, counts * weights[nd._place_of(runs)]
+        for other, shared in met.items():
+            # Without half of the runs in common two texts are never alike enough.
+            if shared > len(runs) / 2 and len(words) >= nd.WORDS and nd.weighted_jaccard(held[r.doc_id], held[other]) >= 0.8:
+                a, b = find(other), find(r.doc_id)
+                root[max(a, b)] = min(a, b)
+        for run in runs.tolist():
+            holders[run].append(r.doc_id)
+    found = {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()}
+    long = [r.doc_id for r in rows if len((r.text or "").split()) >= nd.WORDS]
+    assert {i: found[i] for i in long} == {i: find(i) for i in long} and len(set(found.values())) < len(rows)
+
+
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, "!?"), (4, "!?"), (5, "one two"), (6, "One, two."), (7, "two one"), (None, "one two"), (8, "a " * 100_000), (9, "a " * 100_001)]
     docs = documents(rows)
@@ -100,3 +128,12 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 70), (7, 7)]
     out = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert {r["node"]: r["component"] for r in out} == {i: 1 for i in range(1, 41)} | {50: 50, 70: 50, 100: 50}
+
+
+def test_weights_follow_how_many_documents_have_a_run(documents):
+    rows = [" ".join(["one two three four five", *(f"own{i}x{k}" for k in range(20))]) for i in range(200)]
+    rows += ["six seven eight nine ten"] * 20 + [None, ""]
+    weights = nd.rarity_weights(documents(rows))
+    of = {t: weights[nd._place_of(next(nd.runs_of_texts([t]))[1])][0] for t in ("one two three four five", "six seven eight nine ten", "own3x1 own3x2 own3x3 own3x4 own3x5")}
+    expected = [1 + nd.RARITY * math.log(223 / (n + 1)) for n in (200, 20, 1)]
+    assert list(of.values()) == pytest.approx(expected, abs=1e-3)
