@@ -121,6 +121,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>"
                 fields = {
                     "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": source,
+                    "WARC-Refers-To-Payload-Digest": payload_digest if kind == "conversion" else None,
                     "WARC-Target-URI": uri and one_line(uri), "WARC-Date": date, "WARC-Block-Digest": digest(data),
                     "Content-Type": content_type, "Content-Length": len(data),
                 }

@@ -37,3 +37,34 @@ def test_stages_take_effect(spark, tmp_path):
         assert frame.schema.names == docs.schema.names
     texts = {r["doc_id"]: r["text"] for r in frame.collect()}
     assert line not in texts[30] and line not in texts[31] and line in texts[32]
+
+
+def test_stages_take_odd_rows_and_keep_other_columns(spark, tmp_path):
+    """NULL, empty, repeated and short texts; columns named as the stages name theirs; a benchmark item of one word."""
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(40)) for _ in range(60)]
+    rows = [(i, t, "en", "web", len(t), f"mine {i}", i, "s", "x") for i, t in enumerate(texts)]
+    rows += [(i, t, None, None, None, f"mine {i}", i, None, "x") for i, t in ((60, None), (61, ""), (62, "w1"), (63, texts[0]))]
+    rows += [rows[1], rows[1]]
+    ddl = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, n_lines bigint, n_dropped string, items string"
+    docs = spark.createDataFrame(rows, ddl)
+    none = spark.createDataFrame([], ddl)
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    items = [("a", "w1"), ("b", " ".join(texts[5].split()[3:20])), ("c", None)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = {
+        "quality": set(range(64)),
+        "line dedup": set(range(64)),
+        "near duplicates": set(range(64)) - {61, 63},
+        "decontamination": set(range(64)) - {5},
+    }
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.dtypes == docs.dtypes, name
+        found = out.collect()
+        assert {r.doc_id for r in found} == kept[name], name
+        assert all((r.score, r.n_lines, r.items) == (f"mine {r.doc_id}", r.doc_id, "x") for r in found), name
+        assert stage(spark, none, str(tmp_path)).count() == 0
+    packed = corpus_pipeline.STAGES[-1][1]
+    assert {r.doc_id for r in packed(spark, docs, str(tmp_path)).collect()} == set(range(64))
+    assert packed(spark, none, str(tmp_path)).count() == 0
