@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.llm.frames import map_batches, map_partition, slices, stored, texts
+from shopmarts.llm.frames import map_partition, slices, stored, texts
 from shopmarts.llm.words import hash_words, mix, shingles
 from shopmarts.operators.components import connected_components
 
@@ -41,6 +41,8 @@ PLACES, BLOCK = 1 << 20, 1 << 12
 # all. More weight would part copies that differ in a few words: what a large
 # group of copies shares is frequent, what sets each apart is rare.
 RARITY = 0.02
+# Texts whose words a task holds at a time.
+AT_ONCE = 512
 # The comparisons with one leader are spread over at most this many groups.
 GROUPS = 256
 
@@ -69,7 +71,7 @@ def rarity_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         total, n = np.zeros(PLACES, np.int32), 0
-        for batch in batches:
+        for batch in slices(batches, AT_ONCE):
             for _, runs, _ in runs_of_texts(texts(batch)):
                 total[_place_of(runs)] += 1  # once per text, also where two of its runs share a place
                 n += 1
@@ -137,7 +139,8 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         return {"doc_id": batch.column("doc_id"), "text_key": keys, "bands": bands}
 
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    return map_batches(rows, sign, "doc_id bigint, text_key binary, bands array<bigint>")
+    ddl = "doc_id bigint, text_key binary, bands array<bigint>"
+    return map_partition(rows, lambda batches: map(sign, slices(batches, AT_ONCE)), ddl)
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -161,7 +164,7 @@ def linked(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: f
 
     def compare(batches):
         leader, held = None, None
-        for batch in batches:
+        for batch in slices(batches, AT_ONCE):
             out = {"a": [], "b": [], "similarity": []}
             marks = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "leader", "role")))
             for (doc, other, role), (_, runs, counts) in zip(marks, runs_of_texts(texts(batch))):
