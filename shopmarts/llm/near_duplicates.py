@@ -17,6 +17,7 @@ on until every two texts of a bucket are linked or compared.
 
 from __future__ import annotations
 
+import zlib
 from itertools import count
 
 import numpy as np
@@ -35,8 +36,8 @@ BANDS, ROWS = 9, 3
 # Rounds over the buckets of bands, with 1 and 2 leaders each; what they leave goes to buckets of rare runs.
 BAND_ROUNDS = 2
 # Runs are counted by their hash in this many places. So the frequency of a run is known if about one document in
-# 3,000 has it, whatever the size of the corpus; rarer runs count as equally rare.
-PLACES, BLOCK = 1 << 20, 1 << 12
+# 900 has it, whatever the size of the corpus; rarer runs count as equally rare.
+PLACE_BITS, BLOCK = 18, 1 << 12
 # A run found in few documents weighs up to about a sixth more than one found in
 # all. More weight would part copies that differ in a few words: what a large
 # group of copies shares is frequent, what sets each apart is rare.
@@ -63,34 +64,34 @@ def runs_of_texts(batch: list[str], size: int = WORDS):
 
 
 def _place_of(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(44)).astype(np.int64)
+    return (runs >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
 def rarity_weights(docs: DataFrame) -> np.ndarray:
     """The weight of the word runs at each place, from their document frequency over all of ``docs``."""
 
     def count(batches):
-        total, n = np.zeros(PLACES, np.int32), 0
+        total, n = np.zeros(1 << PLACE_BITS, np.int32), 0
         for batch in slices(batches, AT_ONCE):
             for _, runs, _ in runs_of_texts(texts(batch)):
                 total[_place_of(runs)] += 1  # once per text, also where two of its runs share a place
                 n += 1
-        blocks = [b.tobytes() for b in total.reshape(-1, BLOCK)]
-        yield {"block": range(-1, len(blocks)), "counts": [np.int64(n).tobytes(), *blocks]}
+        # Most counts are 0 or small, so they travel compressed.
+        blocks = [zlib.compress(b.tobytes(), 1) for b in (np.array([n], np.int32), *total.reshape(-1, BLOCK))]
+        yield {"block": range(-1, len(blocks) - 1), "counts": blocks}
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                own = np.frombuffer(counts, np.int64 if block < 0 else np.int32)
-                sums[block] = sums.get(block, 0) + own.astype(np.int64)
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int32).astype(np.int64)
         yield {"block": list(sums), "counts": [s.tobytes() for s in sums.values()]}
 
     ddl = "block int, counts binary"
     rows = map_partition(map_partition(docs.select("text"), count, ddl).repartition("block"), add, ddl)
     found = {r["block"]: np.frombuffer(r["counts"], np.int64) for r in rows.collect()}
     if not found:
-        return np.ones(PLACES, np.float32)
+        return np.ones(1 << PLACE_BITS, np.float32)
     n_docs = found.pop(-1)[0]
     frequency = np.concatenate([found[b] for b in sorted(found)])
     return (1 + RARITY * np.log((n_docs + 1) / (frequency + 1))).astype(np.float32)
