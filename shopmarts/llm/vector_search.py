@@ -12,15 +12,20 @@ depends on the data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.frames import map_batches, map_partition, stored
 
 PIVOTS = 32
-# Queries held in one task at a time, about.
-QUERIES = 4096
+# Vectors of each size that every query meets first.
+KNOWN = 1024
+# Components of all queries, and of all candidates, that a task holds at a time, about.
+COMPONENTS = 1 << 19
 CHUNK = 1024
 
 
@@ -42,12 +47,17 @@ def _rows(column, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
 
 
+def _table(batch: pa.RecordBatch) -> np.ndarray:
+    """The distances to the pivots, one row per vector."""
+    return np.frombuffer(b"".join(batch.column("distances").to_pylist())).reshape(batch.num_rows, -1)
+
+
 class Pivots:
-    """Some vectors of one size, and the length that all vectors are brought to."""
+    """Some known vectors of one size, the first ``n`` of them pivots, and the length that all vectors are brought to."""
 
-    def __init__(self, vectors: np.ndarray, longest: float) -> None:
-        self.vectors, self.longest = vectors, longest
-        self.extra = self.added(vectors)
+    def __init__(self, ids: np.ndarray, known: np.ndarray, n: int, longest: float) -> None:
+        self.ids, self.known, self.vectors, self.longest = ids, known, known[:n], longest
+        self.extra = self.added(self.vectors)
 
     def added(self, vectors: np.ndarray) -> np.ndarray:
         """The component that brings each vector to the common length."""
@@ -57,55 +67,75 @@ class Pivots:
         square = (vectors**2).sum(1)[:, None] + (self.vectors**2).sum(1) - 2 * vectors @ self.vectors.T
         return np.sqrt(np.maximum(square + (np.reshape(extra, (-1, 1)) - self.extra) ** 2, 0))
 
+    def reached(self, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """The ``k``-th best score of each query among the known vectors, which its results can't fall below."""
+        if len(self.ids) < k:
+            return np.full(len(ids), -np.inf)
+        scores = np.where(self.ids == ids[:, None], -np.inf, queries @ self.known.T)
+        return np.partition(scores, -k, axis=1)[:, -k]
+
 
 def choose_pivots(vectors: DataFrame, n: int) -> dict[int, Pivots]:
-    """For each vector size, up to ``n`` pivots taken by a hash of the id, and the greatest length."""
+    """For each vector size, up to KNOWN vectors taken by a hash of the id, ``n`` of them as pivots."""
     by_hash = Window.partitionBy("size").orderBy(F.xxhash64("vec_id"), "vec_id")
-    chosen = vectors.withColumn("turn", F.row_number().over(by_hash)).where(F.col("turn") <= n)
+    chosen = vectors.withColumn("turn", F.row_number().over(by_hash)).where(F.col("turn") <= max(n, KNOWN))
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     longest = {r["size"]: r["longest"] for r in vectors.groupBy("size").agg(F.max(square).alias("longest")).collect()}
     held: dict[int, list] = {}
-    for r in chosen.select("size", "vector").collect():
-        held.setdefault(r["size"], []).append(r["vector"])
-    return {size: Pivots(np.array(v, np.float64).reshape(len(v), size), longest[size]) for size, v in held.items()}
-
-
-class Search:
-    """The queries of one group and the best candidates each has met so far."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots, k: int) -> None:
-        self.ids, self.vectors, self.pivots, self.k = ids, vectors, pivots, k
-        self.table = pivots.distances(vectors, 0.0)
-        self.squares = (vectors**2).sum(1)
-        self.best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in ids]
-
-    def meet(self, ids: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> None:
-        """Take a block of candidates with their distances to the pivots into account."""
-        for q in range(len(self.ids)):
-            apart = np.abs(table - self.table[q]).max(1)
-            limit = (self.squares[q] + self.pivots.longest - apart**2) / 2
-            limit += 1e-9 * (self.squares[q] + self.pivots.longest) + 1e-6
-            scores, names = self.best[q]
-            open_rows = np.flatnonzero((limit >= scores[-1]) if len(scores) == self.k else (ids == ids))
-            open_rows = open_rows[np.argsort(-limit[open_rows], kind="stable")]
-            for at in range(0, len(open_rows), CHUNK):
-                rows = open_rows[at : at + CHUNK]
-                if len(scores) == self.k and limit[rows[0]] < scores[-1]:
-                    break
-                rows = rows[ids[rows] != self.ids[q]]
-                scores = np.concatenate([scores, vectors[rows] @ self.vectors[q]])
-                names = np.concatenate([names, ids[rows]])
-                top = np.lexsort((names, -scores))[: self.k]
-                scores, names = scores[top], names[top]
-            self.best[q] = scores, names
-
-    def results(self) -> dict:
-        counts = [len(names) for _, names in self.best]
-        return {
-            "query_id": np.repeat(self.ids, counts),
-            "vec_id": np.concatenate([names for _, names in self.best]),
-            "score": np.concatenate([scores for scores, _ in self.best]).astype(np.int64),
-        }
+    for r in chosen.select("size", "turn", "vec_id", "vector").collect():
+        held.setdefault(r["size"], []).append((r["turn"], r["vec_id"], r["vector"]))
+    made = {}
+    for size, rows in held.items():
+        _, ids, known = zip(*sorted(rows))
+        made[size] = Pivots(np.array(ids), np.array(known, np.float64).reshape(len(ids), size), n, longest[size])
+    return made
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Neighbouring rows of equal ``key`` as one batch each."""
+    now, parts = None, []
+    for batch in batches:
+        marks = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in key])
+        cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(marks)]):
+            if b > a:
+                mark = tuple(marks[a].tolist())
+                if parts and mark != now:
+                    yield now, pa.concat_batches(parts)
+                    parts = []
+                now = mark
+                parts.append(batch.slice(a, b - a))
+    if parts:
+        yield now, pa.concat_batches(parts)
+
+
+def search_group(queries: pa.RecordBatch, candidates: pa.RecordBatch, pivots: Pivots, k: int) -> dict:
+    """For each query up to ``k`` best candidates of the group that can be among its best of all."""
+    size = pivots.known.shape[1]
+    (ids, asked, own), (names, vectors, table) = (
+        (b.column("vec_id").to_numpy(), _rows(b.column("vector"), size), _table(b)) for b in (queries, candidates)
+    )
+    reach = (asked**2).sum(1) + pivots.longest
+    table = np.ascontiguousarray(table.T)
+    found = []
+    for q, least in enumerate(queries.column("least").to_numpy().tolist()):
+        apart = np.abs(table - own[q][:, None]).max(0)
+        limit = (reach[q] - apart**2) / 2 + 1e-9 * reach[q] + 1e-6
+        rows = np.flatnonzero((limit >= least) & (names != ids[q]))
+        rows = rows[np.argsort(-limit[rows], kind="stable")]
+        best, scores = rows[:0], np.zeros(0)
+        for at in range(0, len(rows), CHUNK):
+            some = rows[at : at + CHUNK]
+            if limit[some[0]] < least:
+                break
+            best, scores = np.concatenate([best, some]), np.concatenate([scores, vectors[some] @ asked[q]])
+            top = np.lexsort((names[best], -scores))[:k]
+            best, scores = best[top], scores[top]
+            if len(best) == k:
+                least = max(least, scores[-1])
+        good = scores >= least
+        found.append((np.full(good.sum(), ids[q]), names[best[good]], scores[good].astype(np.int64)))
+    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
 
 
 def top_products(vectors: DataFrame, is_query: F.Column, k: int, n_pivots: int = PIVOTS) -> DataFrame:
@@ -114,60 +144,52 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int, n_pivots: int =
     ``vectors`` has ``vec_id``, ``size`` and whole-number ``vector``; only
     vectors of equal size meet. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller id. Scores are exact while
-    they stay below 2**53. All rows meet all queries in a grid of groups, so
-    no task holds more than one group of queries and one batch of candidates.
+    they stay below 2**53. All rows meet all queries in a grid of groups, whose
+    number follows from the data alone; a task holds one group of queries and
+    one of candidates. Every query starts from the score that it reaches with
+    vectors known to all tasks, so a group only returns what may be a result.
     """
-    pivots = choose_pivots(vectors, n_pivots)
-    groups = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    query_groups = vectors.where(is_query).count() // QUERIES + 1
+    pivots = vectors.sparkSession.sparkContext.broadcast(choose_pivots(vectors, n_pivots))
 
     def measure(batch):
-        size = batch.column("size").to_numpy()
-        out = [b""] * len(size)
+        ids, size = batch.column("vec_id").to_numpy(), batch.column("size").to_numpy()
+        asked = batch.column("asked").to_numpy(zero_copy_only=False)
+        distances, least = [b""] * len(size), np.full(len(size), -np.inf)
         for s in np.unique(size).tolist():
-            rows = np.flatnonzero(size == s)
-            own = _rows(batch.column("vector").take(rows), s)
-            for i, d in zip(rows.tolist(), pivots[s].distances(own, pivots[s].added(own))):
-                out[i] = d.tobytes()
-        return {c: batch.column(c) for c in ("vec_id", "size", "vector")} | {"distances": out}
-
-    ddl = "vec_id bigint, size int, vector array<bigint>, distances binary"
-    table = stored(map_batches(vectors, measure, ddl), "pivot-table")
+            rows, near = np.flatnonzero(size == s), pivots.value[s]
+            own, ask = _rows(batch.column("vector").take(pa.array(rows)), s), asked[rows]
+            extra = np.where(ask, 0.0, near.added(own))
+            for i, d in zip(rows.tolist(), near.distances(own, extra)):
+                distances[i] = d.tobytes()
+            least[rows[ask]] = near.reached(ids[rows[ask]], own[ask], k)
+        return {c: batch.column(c) for c in ("vec_id", "size", "vector", "asked")} | {"distances": distances, "least": least}
+
+    ddl = "vec_id bigint, size int, vector array<bigint>, asked boolean, distances binary, least double"
+    asked = F.coalesce(is_query, F.lit(False))
+    roles = F.when(asked, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    both = vectors.select("vec_id", "size", "vector", F.explode(roles).alias("asked"))
+    table = stored(map_batches(both, measure, ddl), "pivot-table")
+    held = {r["asked"]: r["held"] for r in table.groupBy("asked").agg(F.sum("size").alias("held")).collect()}
+    asking, offering = (held.get(role, 0) // COMPONENTS + 1 for role in (True, False))
+
     def dealt(n: int) -> F.Column:
-        return F.pmod(F.xxhash64("vec_id", F.lit(n)), F.lit(n)).cast("int")
+        return F.array(F.pmod(F.xxhash64("vec_id", F.lit(n)), F.lit(n)).cast("int"))
 
     def every(n: int) -> F.Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        return F.sequence(F.lit(0), F.lit(n - 1))
 
-    asked = table.where(is_query).select(
-        "*", dealt(query_groups).alias("h"), every(groups).alias("g"), F.lit(0).alias("role")
-    )
-    offered = table.select("*", every(query_groups).alias("h"), dealt(groups).alias("g"), F.lit(1).alias("role"))
     key = ["size", "g", "h"]
-    rows = asked.unionByName(offered).repartition(*key).sortWithinPartitions(*key, "role")
+    rows = table.withColumn("g", F.explode(F.when(F.col("asked"), every(offering)).otherwise(dealt(offering))))
+    rows = rows.withColumn("h", F.explode(F.when(F.col("asked"), dealt(asking)).otherwise(every(asking))))
+    rows = rows.repartition(*key).sortWithinPartitions(*key, F.desc("asked"))
 
     def search(batches):
-        now, ids, held, running = None, [], [], None
-        for batch in batches:
-            marks = np.column_stack([batch.column(c).to_numpy() for c in (*key, "role")])
-            cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(marks)]):
-                size, *_, role = marks[a].tolist()
-                part = batch.slice(a, b - a)
-                names, own = part.column("vec_id").to_numpy(), _rows(part.column("vector"), size)
-                if tuple(marks[a, :3]) != now:
-                    if running:
-                        yield running.results()
-                    now, ids, held, running = tuple(marks[a, :3]), [], [], None
-                if role == 0:
-                    ids.append(names)
-                    held.append(own)
-                elif ids:
-                    running = running or Search(np.concatenate(ids), np.concatenate(held), pivots[size], k)
-                    distances = np.frombuffer(b"".join(part.column("distances").to_pylist())).reshape(b - a, -1)
-                    running.meet(names, own, distances)
-        if running:
-            yield running.results()
+        group, queries = None, None
+        for (*now, asked), part in _runs(batches, [*key, "asked"]):
+            if asked:
+                group, queries = now, part
+            elif now == group:
+                yield search_group(queries, part, pivots.value[now[0]], k)
 
     found = map_partition(rows, search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

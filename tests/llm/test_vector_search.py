@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from shopmarts.llm import vector_search as vs
 
 
-def expected(rows, k):
+def expected(rows, k, every=10):
     held = {}
     for i, v in rows:
         if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v):
             held[i] = [math.floor(256 * float(np.float32(x))) for x in v]
     out = set()
     for q, v in held.items():
-        if q % 10 == 0:
+        if q % every == 0:
             others = [(-sum(a * b for a, b in zip(v, w)), i) for i, w in held.items() if i != q and len(w) == len(v)]
             out |= {(q, rank, i, -s) for rank, (s, i) in enumerate(sorted(others)[:k], 1)}
     return out
 
 
 def test_matches_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vs, "QUERIES", 15)
+    monkeypatch.setattr(vs, "COMPONENTS", 120)
+    monkeypatch.setattr(vs, "KNOWN", 50)
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(0, 0.2, 8).tolist()) for i in range(400)]
     rows += [(i, rows[7][1]) for i in range(400, 440)] + [(500, [0.0] * 8), (510, None), (520, [None] * 8), (530, [math.nan] * 8)]
