@@ -50,6 +50,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     ``bounds`` tells where each document begins among the block's words;
     ``terms`` has the hashes of the distinct words in ascending order,
     ``counts`` how often each occurs, ``positions`` their positions in turn.
+    ``block`` tells the blocks apart once the index is stored.
     """
 
     def build(batches):
@@ -66,7 +67,8 @@ def build_index(docs: DataFrame) -> DataFrame:
                 "positions": [order.tobytes()],
             }
 
-    return map_partition(docs.select("doc_id", "text"), build, INDEX)
+    blocks = map_partition(docs.select("doc_id", "text"), build, INDEX)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def item_windows(items: list[tuple[str, str]], size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -153,7 +155,7 @@ def _search_block(block: Block, windows: dict, slack: int) -> tuple[dict, dict,
 
 
 MATCHES = (
-    "doc_id bigint, n_words bigint, spans array<struct<start: bigint, end: bigint>>, "
+    "block bigint, place int, doc_id bigint, n_words bigint, spans array<struct<start: bigint, end: bigint>>, "
     "items array<string>, near_items array<string>"
 )
 
@@ -163,7 +165,8 @@ def search_index(index: DataFrame, items: list[tuple[str, str]], size: int = WIN
 
     ``items`` has those with a whole window in the document, ``near_items``
     those that only have all words of a window within ``slack`` words of their
-    places. 0 leaves proximity matches out.
+    places. 0 leaves proximity matches out. ``block`` and ``place`` in it tell
+    rows of equal ``doc_id`` apart.
     """
     names = [str(name) for name, _ in items]
     held = index.sparkSession.sparkContext.broadcast(item_windows(items, size))
@@ -173,7 +176,9 @@ def search_index(index: DataFrame, items: list[tuple[str, str]], size: int = WIN
             for row in batch.to_pylist():
                 block = Block(row)
                 spans, exact, near = _search_block(block, held.value, slack)
-                out = {"doc_id": block.doc_ids, "n_words": np.diff(block.bounds), "spans": [], "items": [], "near_items": []}
+                n = len(block.doc_ids)
+                out = {"block": [row["block"]] * n, "place": range(n), "doc_id": block.doc_ids}
+                out |= {"n_words": np.diff(block.bounds), "spans": [], "items": [], "near_items": []}
                 for doc, begin in enumerate(block.bounds[:-1].tolist()):
                     own = np.array(spans.get(doc, []), np.int64).reshape(-1, 2) - begin
                     out["spans"].append(
@@ -204,17 +209,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     for k in range(passes):
         part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
         found.append(search_index(index, [(r["item_id"], r["text"]) for r in part.collect()], size, slack))
-    if passes == 1:
-        return found[0]
     every = found[0]
     for one in found[1:]:
         every = every.unionByName(one)
-    return merge_passes(every)
+    return (merge_passes(every) if passes > 1 else every).drop("block", "place")
 
 
 def merge_passes(found: DataFrame) -> DataFrame:
-    """One row per document from those of several passes over the benchmark."""
-    together = found.groupBy("doc_id").agg(
+    """One row per row of the documents from those of several passes over the benchmark."""
+    together = found.groupBy("block", "place").agg(
+        F.max("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")),
     )

@@ -52,6 +52,18 @@ def test_matches_brute_force(spark, documents, monkeypatch):
             assert (r["n_words"], n_hit, sorted(r["items"])) == expected(docs[r["doc_id"]], items), r["doc_id"]
 
 
+def test_rows_of_equal_id_stay_apart(spark, documents, monkeypatch):
+    docs, items = case()
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    rows = [(i // 3 if i % 4 else None, t) for i, t in enumerate(docs)]
+    want = sorted(str((i, *expected(t, items))) for i, t in rows)
+    for characters in (dc.PASS_CHARACTERS, 700):
+        monkeypatch.setattr(dc, "PASS_CHARACTERS", characters)
+        found = dc.find_contamination(documents(rows), bench).collect()
+        got = [(r["doc_id"], r["n_words"], sum(s["end"] - s["start"] for s in r["spans"]), r["items"]) for r in found]
+        assert sorted(map(str, got)) == want
+
+
 def test_proximity_allows_an_extra_word(spark, documents):
     item = "one two three four five six seven eight nine ten"
     bench = spark.createDataFrame([("a", item)], "item_id string, text string")
