@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.money import MONEY
 
+# Order lines, and pairs of products in baskets, that one task holds, about.
+AT_ONCE = 500_000
+# More slices than tasks deal the baskets evenly.
+SLICES_PER_TASK = 8
+
 
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put one-row aggregates side by side in one row.
@@ -320,24 +325,41 @@ def product_profit(stg_order_items: DataFrame, dim_products: DataFrame, fct_orde
     )
 
 
-def products_bought_together(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+def products_bought_together(order_items: DataFrame, orders: DataFrame, at_once: int = AT_ONCE) -> DataFrame:
     """Every pair of products that share a basket, and how much more often than by chance.
 
     A basket is a valid order with lines; it holds each of its products once.
     ``lift`` above 1 means that the two are bought together more often than
-    their own popularity explains.
+    their own popularity explains. The work is dealt to as many tasks as it needs, with about
+    ``at_once`` lines or pairs each. Pairs are counted within slices of the baskets first, so one that
+    very many baskets hold comes to its last task as one row per slice.
     """
-    valid = orders.where("is_valid_sale").select("order_id")
-    baskets = order_items.join(valid, "order_id", "left_semi").select("order_id", "product_id").distinct()
-    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    valid = orders.where("is_valid_sale").select("order_id", F.lit(None).cast("bigint").alias("product_id"), F.lit(0).alias("line"))
+    lines = order_items.where("order_id IS NOT NULL").select("order_id", "product_id", F.lit(1).alias("line"))
+    both = lines.unionByName(valid)
+
+    def baskets(tasks: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("order_id"), F.lit(SLICES_PER_TASK * tasks)).alias("part")
+        held = both.select(part, "*").repartition(tasks, "part").groupBy("part", "order_id")
+        products = F.sort_array(F.collect_set("product_id")).alias("products")
+        return held.agg(products, F.min("line").alias("low"), F.max("line").alias("high")).where("low = 0 AND high = 1")
+
+    tasks = both.count() // at_once + 1
+    n_pairs = F.sum(F.expr("size(products) * (size(products) - 1L) div 2"))
+    n_baskets, pairs_held = baskets(tasks).agg(F.count(F.lit(1)), n_pairs).first()
+    tasks = max(tasks, (pairs_held or 0) // at_once + 1)
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
     pairs = (
-        baskets.toDF("order_id", "product_a")
-        .join(baskets.toDF("order_id", "product_b"), "order_id")
-        .where("product_a < product_b")
+        baskets(tasks)
+        .select("part", "products", F.posexplode("products").alias("place", "product_a"))
+        .select("part", "product_a", F.explode(later).alias("product_b"))
+        .groupBy("part", "product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .repartition(tasks, "product_a", "product_b")
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("baskets_together"))
+        .agg(F.sum("baskets").alias("baskets_together"))
     )
-    n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
+    held = baskets(tasks).select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
         pairs.join(held.toDF("product_a", "baskets_a"), "product_a")

@@ -50,3 +50,16 @@ def test_daily_buyer_estimate_ignores_partitioning(spark):
     assert by_day["None"] == (2, 1)
     orders, buyers = by_day["2026-07-01"]
     assert orders == 3000 and abs(buyers - 1001) <= 0.05 * 1001
+
+
+def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark):
+    # 40 baskets of 12 products each, all invented: 66 pairs a basket, and one order that is no sale.
+    lines = spark.range(41 * 12).selectExpr("id div 12 AS order_id", "id % 12 + id div 240 AS product_id")
+    orders = spark.range(41).selectExpr("id AS order_id", "id < 40 AS is_valid_sale")
+    found = analytics.products_bought_together(lines.unionByName(lines), orders, at_once=100)
+    stages = found._jdf.queryExecution().executedPlan().toString()
+    assert f"{40 * 66 // 100 + 1}), REPARTITION_BY_NUM" in stages
+    rows = {(r["product_a"], r["product_b"]): (r["baskets_together"], r["lift"]) for r in found.collect()}
+    assert len(rows) == 66 + 11
+    assert rows[0, 1] == (20, 40 * 20 / (20 * 40))
+    assert rows[1, 2] == (40, 1.0)
