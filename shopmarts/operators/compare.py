@@ -1,9 +1,11 @@
-"""Compare tables as multisets of rows, in one shuffle.
+"""Compare tables as multisets of rows, shuffling only where they differ.
 
-Both sides are tagged +1 and -1, grouped on every column and summed; a row
-whose sum is not zero occurs a different number of times on the two sides.
-Grouping treats NULLs as equal values, as a multiset comparison should, and
-the partial aggregation before the shuffle folds repeated rows early.
+Both sides are tagged +1 and -1 and dealt into slices by a hash of the row. Per
+slice the tagged hashes are summed, 128 bits of each row; where the sums
+are zero, both sides hold the same rows. Rows of the other slices are
+grouped on every column and summed: one whose sum is not zero occurs a different number
+of times on the two sides. Grouping treats NULLs as equal values, as a multiset
+comparison should. So equal tables, however large, exchange a few sums per task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+SLICES = 4096
+
+
+def _in_differing_slices(tagged: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows of ``tagged`` in slices where the two sides differ."""
+    # A hash passes over NULLs, so where they are is hashed, too. Within nested values that is unknown.
+    if any(isinstance(tagged.schema[c].dataType, (ArrayType, MapType, StructType, VariantType)) for c in cols):
+        return tagged
+    row = [*(F.col(c) for c in cols), *(F.col(c).isNull() for c in cols)]
+    hashed = tagged.select("_side", F.xxhash64(*row).alias("_one"), F.xxhash64(F.lit(1), *row).alias("_two"))
+    # Halves of the hashes, so that the sums fit.
+    halves = [h for c in ("_one", "_two") for h in (F.col(c).bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(c, 32))]
+    sums = [F.sum("_side").alias("_rows"), *(F.sum(F.col("_side") * h).alias(f"_sum{i}") for i, h in enumerate(halves))]
+    totals = hashed.groupBy(F.pmod("_one", F.lit(SLICES)).alias("_slice")).agg(*sums)
+    differ = totals.where(" OR ".join(f"{c} <> 0" for c in totals.columns[1:])).select("_slice")
+    sliced = tagged.withColumn("_slice", F.pmod(F.xxhash64(*row), F.lit(SLICES)))
+    return sliced.join(F.broadcast(differ), "_slice", "left_semi")
 
 
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -26,7 +47,7 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(
         right.select(*cols, F.lit(-1).alias("_side"))
     )
-    counts = tagged.groupBy(*cols).agg(F.sum("_side").alias("surplus"))
+    counts = _in_differing_slices(tagged, cols).groupBy(*cols).agg(F.sum("_side").alias("surplus"))
     return counts.where(F.col("surplus") != 0)
 
 

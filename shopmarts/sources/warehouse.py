@@ -31,6 +31,8 @@ from shopmarts.sources.files import remove_own
 
 # Name that Spark gives the folder of rows whose partition column is NULL.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Tables are written once and read often; this makes the shop's about a third smaller than Spark's default does.
+COMPRESSION = "zstd"
 
 
 def _columns(schema: StructType) -> list[tuple[str, str]]:
@@ -89,7 +91,9 @@ class Warehouse:
         self.ensure_layer(layer)
         path = self.new_version_path(layer, name)
         observed = Observation(f"rows_written_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            path, compression=COMPRESSION
+        )
         rows = int(observed.get["rows"])
         target = self.qualified(layer, name)
         with self._switch:
@@ -117,7 +121,9 @@ class Warehouse:
         path = self.new_version_path(layer, name)
         ordered = df.select(*[c for c in df.columns if c != by], by)
         # Few files per date, and several for a date that is large.
-        ordered.hint("rebalance", by).write.partitionBy(by).mode("errorifexists").parquet(path)
+        ordered.hint("rebalance", by).write.partitionBy(by).mode("errorifexists").parquet(
+            path, compression=COMPRESSION
+        )
         written = self.spark.read.schema(ordered.schema).parquet(path)
         counts = written.groupBy(F.col(by).alias("data_date")).agg(F.count(F.lit(1)).alias("row_count"))
         rows = counts.orderBy(F.asc_nulls_last("data_date")).collect()
