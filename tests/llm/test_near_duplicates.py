@@ -137,3 +137,23 @@ def test_weights_follow_how_many_documents_have_a_run(documents):
     of = {t: weights[nd._place_of(next(nd.runs_of_texts([t]))[1])][0] for t in ("one two three four five", "six seven eight nine ten", "own3x1 own3x2 own3x3 own3x4 own3x5")}
     expected = [1 + nd.RARITY * math.log(223 / (n + 1)) for n in (200, 20, 1)]
     assert list(of.values()) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_text_comes_once_for_all_leaders_held_together(spark, monkeypatch):
+    # Made up for the test: texts 0 to 9 lead, each of the others is compared with all of them.
+    texts = [(i, " ".join(f"w{k}" for k in range(100)) + f" end{i % 10}") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    pairs = [(a, b, 7, b) for a in range(10, 40) for b in range(10)]
+    counts, stored = {}, nd.stored
+
+    def counted(df, name):
+        kept = stored(df, name)
+        counts[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(nd, "stored", counted)
+    given = spark.createDataFrame(pairs, "a bigint, b bigint, block bigint, leader bigint")
+    weights = nd.rarity_weights(docs)
+    found = nd.linked(given, docs, weights, 0.8).collect()
+    assert {(r["a"], r["b"]) for r in found} == {(a, b) for a, b, *_ in pairs} and len(found) == len(pairs)
+    assert counts["comparisons"] <= 30 + 2 * 10, "300 pairs need each text once a group"
