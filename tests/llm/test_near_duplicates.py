@@ -157,3 +157,27 @@ def test_a_text_comes_once_for_all_leaders_held_together(spark, monkeypatch):
     found = nd.linked(given, docs, weights, 0.8).collect()
     assert {(r["a"], r["b"]) for r in found} == {(a, b) for a, b, *_ in pairs} and len(found) == len(pairs)
     assert counts["comparisons"] <= 30 + 2 * 10, "300 pairs need each text once a group"
+
+
+def test_a_large_group_of_copies_takes_few_comparisons_per_text(documents, monkeypatch):
+    """Invented copies of one text, each with edits of its own, many too far from most others to be linked with them."""
+    rng = random.Random(4)
+    base = [f"word{i}" for i in range(150)]
+    rows = [" ".join(base)]
+    for k in range(600):
+        copy = list(base)
+        for at in rng.sample(range(150), k % 4):
+            copy[at] = f"edit{k}"
+        rows.append(" ".join(copy))
+    compared, stored = [], nd.stored
+
+    def counted(df, name):
+        kept = stored(df, name)
+        if name == "pairs":
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(nd, "stored", counted)
+    found = {r["doc_id"]: r["class_id"] for r in nd.near_duplicates(documents(rows)).collect()}
+    assert found == dict.fromkeys(range(601), 0)
+    assert sum(compared) < 5 * len(rows), compared
